@@ -82,6 +82,27 @@ def noise_filter(tokens: Column, min_length: int = 3) -> Column:
     return F.filter(stripped, lambda t: F.length(t) >= min_length)
 
 
+def noise_filtered_tokens(folded: Column, min_length: int = 3) -> Column:
+    """``noise_filter(split_tokens(folded))`` written as regular expressions on the text.
+
+    Mentions and links are cut out whole, other characters than ASCII letters,
+    digits, '_' and whitespace are deleted, tokens shorter than ``min_length``
+    are cut, and the rest is split at whitespace runs. Every step is a codegen
+    string expression, which is much cheaper than lambdas over token arrays.
+    """
+    ws = WHITESPACE
+    no_links = F.regexp_replace(folded, f"(^|{ws})(@|http)[^ \\t\\n\\x0B\\f\\r]*", "$1")
+    words = F.regexp_replace(no_links, "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]", "")
+    if min_length > 1:
+        words = F.regexp_replace(
+            words, f"(^|{ws})[^ \\t\\n\\x0B\\f\\r]{{1,{min_length - 1}}}(?={ws}|$)", "$1"
+        )
+    trimmed = F.regexp_replace(words, f"^{ws}+|{ws}+$", "")
+    return F.when(F.coalesce(trimmed, F.lit("")) == "", F.array().cast("array<string>")).otherwise(
+        F.split(trimmed, ws + "+", -1)
+    )
+
+
 def word_runs(c: Column) -> Column:
     """Maximal runs of ASCII letters, digits and '_' (the search analysers' word split)."""
     parts = F.split(F.coalesce(c, F.lit("")), "[^A-Za-z0-9_]+", -1)

@@ -31,14 +31,14 @@ SEED_COLUMNS = ["class", "term", "term_sense", "language", "source"]
 
 def tokenize_seeds(seeds: DataFrame) -> DataFrame:
     """Add term_tokenized (folded term), term_tokens (split at whitespace) and their statistics."""
-    tokenized = fold(F.col("term"))
-    tokens = split_tokens(tokenized)
-    return seeds.select(
+    folded = seeds.select(*SEED_COLUMNS, fold(F.col("term")).alias("term_tokenized"))
+    tokens = split_tokens(F.col("term_tokenized"))
+    return folded.select(
         *SEED_COLUMNS,
-        tokenized.alias("term_tokenized"),
+        "term_tokenized",
         tokens.alias("term_tokens"),
         F.size(tokens).alias("term_tokens_num"),
-        F.coalesce(F.char_length(tokenized), F.lit(0)).alias("term_tokenized_length"),
+        F.coalesce(F.char_length("term_tokenized"), F.lit(0)).alias("term_tokenized_length"),
     )
 
 
@@ -135,14 +135,15 @@ def expanded_union(cleaned_seeds: DataFrame, related: DataFrame) -> DataFrame:
         "source",
         F.lit(0).alias("expanded_hop"),
     )
-    folded = fold(F.col("term"))
     rel = related.select(
+        "class", "term", fold(F.col("term")).alias("term_tokenized"), F.col("hop").alias("expanded_hop")
+    ).select(
         "class",
         "term",
-        folded.alias("term_tokenized"),
-        split_tokens(folded).alias("term_tokens"),
+        "term_tokenized",
+        split_tokens(F.col("term_tokenized")).alias("term_tokens"),
         F.lit("conceptnet").alias("source"),
-        F.col("hop").alias("expanded_hop"),
+        "expanded_hop",
     )
     return seeds.unionByName(rel)
 

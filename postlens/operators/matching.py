@@ -36,32 +36,80 @@ def _need(L: Column, t: float) -> Column:
     return F.ceil(L * F.lit(t) - F.lit(_EPS)).cast("int")
 
 
-def blocking_keys(s: Column, t: float = DEFAULT_THRESHOLD) -> Column:
-    """array<struct<L, seg, piece>>: the blocking keys of string ``s`` at threshold ``t``."""
-    n = F.length(s)
-    lengths = F.filter(
-        F.sequence(n, (F.floor(n / F.lit(t)) + 1).cast("int")),
-        lambda L: _need(L, t) <= n,
+_SEGMENTS_TYPE = "array<struct<kind:string,L:int,seg:int,start:int,len:int>>"
+
+
+def _segments(kind: str, L: Column, size: Column, k: Column, within: Column) -> Column:
+    """Segments of positions 1..``size`` cut into ``k``+1 parts, kept when they end by ``within``."""
+
+    def start(j: Column) -> Column:
+        return F.floor(j * size / (k + 1)).cast("int")
+
+    def end(j: Column) -> Column:
+        return F.floor((j + 1) * size / (k + 1)).cast("int")
+
+    segs = F.filter(F.sequence(F.lit(0), k), lambda j: end(j) <= within)
+    return F.transform(
+        segs,
+        lambda j: F.struct(
+            F.lit(kind).alias("kind"),
+            L.alias("L"),
+            j.alias("seg"),
+            (start(j) + 1).alias("start"),
+            (end(j) - start(j)).alias("len"),
+        ),
+    )
+
+
+def _probe_templates(n: Column, t: float) -> Column:
+    """Blocking segments of a vocabulary string of length ``n`` (its own length only).
+
+    kind 'A' pairs it with partners no longer than itself: L = n cut into
+    n - need(n) + 1 parts. kind 'B' pairs it with longer partners: positions
+    1..n cut into n - need(n+1) + 1 parts, the most mismatches any longer
+    partner allows.
+    """
+    a = _segments("A", n, n, n - _need(n, t), n)
+    b = F.when(
+        _need(n + 1, t) <= n, _segments("B", n, n, n - _need(n + 1, t), n)
+    ).otherwise(F.array().cast(_SEGMENTS_TYPE))
+    return F.concat(a, b)
+
+
+def _index_templates(m: Column, t: float) -> Column:
+    """Blocking segments of a dictionary term of length ``m`` for every partner length.
+
+    kind 'A' (the term is the shorter or equal side): for each longer length L
+    the term can still reach, L's segments that lie within the term. kind 'B'
+    (the term is the longer side): for each shorter length l, l's segments.
+    """
+    longer = F.filter(F.sequence(m, (F.floor(m / F.lit(t)) + 1).cast("int")), lambda L: _need(L, t) <= m)
+    a = F.flatten(F.transform(longer, lambda L: _segments("A", L, L, L - _need(L, t), m)))
+    shorter = F.filter(
+        F.sequence(F.greatest(_need(m, t), F.lit(1)), F.greatest(m - 1, F.lit(1))),
+        lambda l: (l < m) & (_need(m, t) <= l),
     )
+    b = F.flatten(F.transform(shorter, lambda l: _segments("B", l, l, l - _need(l + 1, t), l)))
+    return F.concat(a, b)
 
-    def bounds(L: Column, j: Column) -> tuple[Column, Column]:
-        parts = L - _need(L, t) + 1
-        start = F.floor(j * L / parts).cast("int")
-        end = F.floor((j + 1) * L / parts).cast("int")
-        return start, end
 
-    def per_length(L: Column) -> Column:
-        segs = F.filter(F.sequence(F.lit(0), L - _need(L, t)), lambda j: bounds(L, j)[1] <= n)
-        return F.transform(
-            segs,
-            lambda j: F.struct(
-                L.alias("L"),
-                j.alias("seg"),
-                F.substring(s, bounds(L, j)[0] + 1, bounds(L, j)[1] - bounds(L, j)[0]).alias("piece"),
-            ),
-        )
+def blocking_keys(strings: DataFrame, col: str, t: float = DEFAULT_THRESHOLD, index: bool = False) -> DataFrame:
+    """Rows of ``strings`` times their blocking keys (kind, L, seg, piece).
 
-    return F.flatten(F.transform(lengths, per_length))
+    The segment layout depends only on the string length, so it is computed once
+    per distinct length (a table bounded by the longest string) and joined back;
+    the per-row work is a plain ``substring``. ``index=True`` builds the keys of
+    the small side (dictionary terms), which enumerates partner lengths.
+    """
+    make = _index_templates if index else _probe_templates
+    lengths = strings.select(F.length(col).alias("_n")).distinct()
+    templates = lengths.select("_n", F.explode(make(F.col("_n"), t)).alias("k")).select(
+        "_n", "k.kind", "k.L", "k.seg", "k.start", "k.len"
+    )
+    keyed = strings.join(bounded_broadcast(templates), F.length(col) == F.col("_n"))
+    return keyed.withColumn("piece", F.col(col).substr(F.col("start"), F.col("len"))).drop(
+        "_n", "start", "len"
+    )
 
 
 def vocabulary(tokens_df: DataFrame, tokens_col: str = "tokens") -> DataFrame:
@@ -80,16 +128,10 @@ def similar_pairs(
 
     ``tokens`` has a distinct ``token`` column, ``terms`` has ``class`` and ``term``.
     """
-    token_keys = tokens.where(F.length("token") > min_token_length).select(
-        "token", F.explode(blocking_keys(F.col("token"), t)).alias("k")
-    ).select("token", "k.L", "k.seg", "k.piece")
-    term_keys = terms.select(
-        "class", "term", F.explode(blocking_keys(F.col("term"), t)).alias("k")
-    ).select("class", "term", "k.L", "k.seg", "k.piece")
+    token_keys = blocking_keys(tokens.where(F.length("token") > min_token_length).select("token"), "token", t)
+    term_keys = blocking_keys(terms.select("class", "term"), "term", t, index=True)
     term_keys = bounded_broadcast(term_keys, max_broadcast_rows)
-    cand = token_keys.join(term_keys, ["L", "seg", "piece"]).where(
-        F.greatest(F.length("token"), F.length("term")) == F.col("L")
-    )
+    cand = token_keys.join(term_keys, ["kind", "L", "seg", "piece"])
     sim = positional_similarity(F.col("token"), F.col("term"))
     return (
         cand.select("token", "class", "term", sim.alias("similarity"))

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.text import fold, noise_filter, shingles, split_tokens
+from ..functions.text import fold, noise_filtered_tokens, shingles, split_tokens
 from ..session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
 
 _EMPTY = F.array().cast("array<string>")
@@ -57,7 +57,7 @@ def remove_stopwords(
     pairs = F.collect_list(F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok")))
     return kept.groupBy(key).agg(
         *[F.first(c).alias(c) for c in carry],
-        F.transform(F.array_sort(pairs), lambda s: s["_tok"]).alias(out_col),
+        F.transform(F.sort_array(pairs), lambda s: s["_tok"]).alias(out_col),
     )
 
 
@@ -74,9 +74,8 @@ def clean_post_tokens(
     text_col: str = "text",
 ) -> DataFrame:
     """Posts (one row per id) -> (id, carry..., tokens) after noise and stopword filters."""
-    noisy = posts.select(
-        "id", *carry, noise_filter(raw_tokens(F.col(text_col)), min_length).alias("tokens")
-    )
+    folded = posts.select("id", *carry, fold(F.col(text_col)).alias("_folded"))
+    noisy = folded.select("id", *carry, noise_filtered_tokens(F.col("_folded"), min_length).alias("tokens"))
     return remove_stopwords(noisy, "id", "tokens", words, carry=carry)
 
 

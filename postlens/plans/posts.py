@@ -82,14 +82,13 @@ def text_fold(spark: SparkSession, base: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, base: str) -> DataFrame:
     """Folded text split at single whitespace characters, with token statistics."""
-    p = common.unique_posts(spark, base)
-    folded = fold(F.col("text"))
-    tokens = split_tokens(folded)
+    p = common.unique_posts(spark, base).select("id", fold(F.col("text")).alias("folded"))
+    tokens = split_tokens(F.col("folded"))
     return p.select(
         "id",
         tokens.alias("tokens"),
         F.size(tokens).alias("tokens_num"),
-        F.coalesce(F.char_length(folded), F.lit(0)).alias("tokenized_length"),
+        F.coalesce(F.char_length("folded"), F.lit(0)).alias("tokenized_length"),
     )
 
 

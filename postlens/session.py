@@ -69,9 +69,17 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_MAX_ROWS)
     The count is one small job; above the bound the plain DataFrame is returned
     and Spark plans a shuffle join (with adaptive skew splitting) instead.
     """
-    n = df.count()
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
+    n = _COUNTS.get(key)
+    if n is None:
+        n = _COUNTS[key] = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
+# Row counts of plans already checked in this application, keyed by plan hash,
+# so a table used by several joins of one job is counted once.
+_COUNTS: dict[tuple[str, int], int] = {}
+
+
 def table_path(base: str, name: str) -> str:
     return f"{base.rstrip('/')}/{name}.parquet"
