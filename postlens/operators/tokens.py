@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 from ..functions.text import fold, noise_filtered_tokens, shingles, split_tokens
 from ..session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
 
-_EMPTY = F.array().cast("array<string>")
-
-
 def stopword_set(stopwords: DataFrame) -> DataFrame:
     """One row per cleaned stopword (trimmed, lower-cased, non-empty) with its sorted languages.
 
@@ -93,5 +90,3 @@ def token_columns(tokens: Column, tokenized: Column, prefix: str = "") -> list[C
         F.coalesce(F.char_length(tokenized), F.lit(0)).alias(f"{prefix}tokenized_length"),
     ]
 
-
-EMPTY_TOKENS = _EMPTY
