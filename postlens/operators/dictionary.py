@@ -24,6 +24,7 @@ from ..functions.concepts import (
 from ..functions.text import fold, split_tokens
 from ..session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast, materialize
 from .concepts import filter_edges
+from .stemming import stem_tokens
 from .tokens import remove_stopwords
 
 SEED_COLUMNS = ["class", "term", "term_sense", "language", "source"]
@@ -125,8 +126,12 @@ def expansion_counts(cleaned_seeds: DataFrame, related: DataFrame) -> DataFrame:
     return joined.select("class", "term", "key", F.coalesce(F.col("num"), F.lit(0)).cast("bigint").alias("num"))
 
 
-def expanded_union(cleaned_seeds: DataFrame, related: DataFrame) -> DataFrame:
-    """Cleaned seeds (hop 0, tokens re-split) together with related rows (folded end names)."""
+def expanded_union(cleaned_seeds: DataFrame, related: DataFrame, with_language: bool = False) -> DataFrame:
+    """Cleaned seeds (hop 0, tokens re-split) together with related rows (folded end names).
+
+    ``with_language`` keeps each row's language (the seed's, or the end concept's).
+    """
+    lang = ["language"] if with_language else []
     seeds = cleaned_seeds.select(
         "class",
         "term",
@@ -134,9 +139,10 @@ def expanded_union(cleaned_seeds: DataFrame, related: DataFrame) -> DataFrame:
         split_tokens(F.col("term_tokenized")).alias("term_tokens"),
         "source",
         F.lit(0).alias("expanded_hop"),
+        *lang,
     )
     rel = related.select(
-        "class", "term", fold(F.col("term")).alias("term_tokenized"), F.col("hop").alias("expanded_hop")
+        "class", "term", fold(F.col("term")).alias("term_tokenized"), F.col("hop").alias("expanded_hop"), *lang
     ).select(
         "class",
         "term",
@@ -144,10 +150,17 @@ def expanded_union(cleaned_seeds: DataFrame, related: DataFrame) -> DataFrame:
         split_tokens(F.col("term_tokenized")).alias("term_tokens"),
         F.lit("conceptnet").alias("source"),
         "expanded_hop",
+        *lang,
     )
     return seeds.unionByName(rel)
 
 
+def stem_terms(terms: DataFrame) -> DataFrame:
+    """Stem term_tokens by each row's language and rebuild term_tokenized from them."""
+    stemmed = terms.withColumn("term_tokens", stem_tokens(F.col("term_tokens"), F.col("language")))
+    return stemmed.withColumn("term_tokenized", F.array_join("term_tokens", " "))
+
+
 def compile_terms(terms: DataFrame, max_words: int = 2) -> DataFrame:
     """One row per class (case-sensitive, null included): sorted distinct usable terms.
 
@@ -170,11 +183,19 @@ def build_dictionary(
     relationships: Sequence[str] = DEFAULT_RELATIONSHIPS,
     min_weight: float | None = DEFAULT_MIN_WEIGHT,
     max_words: int = 2,
+    stem: bool = False,
 ) -> DataFrame:
-    """Clean the seeds, expand them one hop through the concept graph, compile per class."""
+    """Clean the seeds, expand them one hop through the concept graph, compile per class.
+
+    With ``stem`` every term's tokens are stemmed by the term's language before
+    compiling, so the dictionary can be matched against stemmed post tokens.
+    """
     cleaned = clean_seeds(seeds.where(F.col("term").isNotNull()), words)
     related = expand_one_hop(cleaned, filter_edges(edges, languages, relationships, min_weight))
-    return compile_terms(expanded_union(cleaned, related), max_words)
+    union = expanded_union(cleaned, related, with_language=stem)
+    if stem:
+        union = stem_terms(union)
+    return compile_terms(union, max_words)
 
 
 def dictionary_terms(compiled: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.dictionary import build_dictionary, dictionary_terms
 from ..operators.matching import post_classes, term_hits, vocabulary
+from ..operators.stemming import stem_tokens
 from ..operators.tokens import clean_post_tokens, stopword_set, with_shingles
 from ..sources.tables import read_edges, read_seeds, read_stopwords, read_tweets
 from ..sources.tweets import distinct_posts, tweets_to_posts
@@ -33,25 +34,38 @@ def stopwords(spark: SparkSession, base: str) -> DataFrame:
     return stopword_set(read_stopwords(spark, base))
 
 
-def clean_tokens(spark: SparkSession, base: str, carry: Sequence[str] = ()) -> DataFrame:
-    """(id, carry..., tokens): folded, split, noise- and stopword-filtered tokens per post."""
-    return clean_post_tokens(unique_posts(spark, base), stopwords(spark, base), carry=carry)
+def clean_tokens(spark: SparkSession, base: str, carry: Sequence[str] = (), stem: bool = False) -> DataFrame:
+    """(id, carry..., tokens): folded, split, noise- and stopword-filtered tokens per post.
+
+    With ``stem`` the tokens are then stemmed by the post's language.
+    """
+    if not stem:
+        return clean_post_tokens(unique_posts(spark, base), stopwords(spark, base), carry=carry)
+    inner = list(carry) if "language" in carry else [*carry, "language"]
+    toks = clean_post_tokens(unique_posts(spark, base), stopwords(spark, base), carry=inner)
+    toks = toks.withColumn("tokens", stem_tokens(F.col("tokens"), F.col("language")))
+    return toks.select("id", *carry, "tokens")
 
 
 def shingled_tokens(
-    spark: SparkSession, base: str, carry: Sequence[str] = (), max_n: int = 2, keep_unigrams: bool = False
+    spark: SparkSession,
+    base: str,
+    carry: Sequence[str] = (),
+    max_n: int = 2,
+    keep_unigrams: bool = False,
+    stem: bool = False,
 ) -> DataFrame:
     """Cleaned tokens followed by their 2..max_n-grams (``unigrams`` keeps the cleaned tokens too)."""
-    toks = clean_tokens(spark, base, carry)
+    toks = clean_tokens(spark, base, carry, stem=stem)
     if keep_unigrams:
         toks = toks.withColumn("unigrams", F.col("tokens"))
     return with_shingles(toks, max_n=max_n)
 
 
-def dictionary(spark: SparkSession, base: str) -> DataFrame:
-    """Compiled dictionary (class, terms): seeds cleaned and expanded one hop."""
+def dictionary(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
+    """Compiled dictionary (class, terms): seeds cleaned and expanded one hop (stemmed on request)."""
     return build_dictionary(
-        read_seeds(spark, base), stopwords(spark, base), read_edges(spark, base)
+        read_seeds(spark, base), stopwords(spark, base), read_edges(spark, base), stem=stem
     )
 
 
@@ -61,18 +75,21 @@ def hits_for(tokens_df: DataFrame, compiled: DataFrame) -> DataFrame:
 
 
 def label_parts(
-    spark: SparkSession, base: str, carry: Sequence[str] = (), keep_unigrams: bool = False
+    spark: SparkSession, base: str, carry: Sequence[str] = (), keep_unigrams: bool = False, stem: bool = False
 ) -> tuple[DataFrame, DataFrame]:
-    """(tokens per distinct post, materialised term hits), the two inputs of every labelling step."""
-    toks = shingled_tokens(spark, base, carry, keep_unigrams=keep_unigrams)
-    return toks, hits_for(toks, dictionary(spark, base))
+    """(tokens per distinct post, materialised term hits), the two inputs of every labelling step.
+
+    With ``stem`` both the post tokens and the dictionary terms are stemmed by language.
+    """
+    toks = shingled_tokens(spark, base, carry, keep_unigrams=keep_unigrams, stem=stem)
+    return toks, hits_for(toks, dictionary(spark, base, stem=stem))
 
 
 def labelled(
-    spark: SparkSession, base: str, carry: Sequence[str] = (), keep_unigrams: bool = False
+    spark: SparkSession, base: str, carry: Sequence[str] = (), keep_unigrams: bool = False, stem: bool = False
 ) -> DataFrame:
     """(id, carry..., tokens, classes) for every distinct post."""
-    toks, hits = label_parts(spark, base, carry, keep_unigrams)
+    toks, hits = label_parts(spark, base, carry, keep_unigrams, stem=stem)
     return toks.join(post_classes(toks, hits), "id")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ..functions.text import fold, noise_filter, shingles, split_tokens
+from ..operators.stemming import stemmed_vocabulary
 from ..operators.tokens import remove_stopwords, stopword_set
 from ..schemas import POST_SCHEMA
 from ..session import fresh_path, materialize
@@ -141,6 +142,13 @@ def token_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def token_stems(spark: SparkSession, base: str) -> DataFrame:
+    """The post vocabulary per language with each token's stem (every distinct token stemmed once)."""
+    return stemmed_vocabulary(token_vocabulary(spark, base)).select(
+        "language", "token", "stem", "occurrences", "posts"
+    )
+
+
 # ---------------------------------------------------------------- inspection and scans
 
 
