@@ -161,3 +161,63 @@ def dictionary_json_export(spark: SparkSession, base: str, path: str | None = No
     docs = json_documents(common.dictionary(spark, base), id_col="class")
     docs.write.mode("overwrite").json(path)
     return spark.read.schema("doc_id string, doc string").json(path)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# results of the edge jobs above; the tests compare each job with its statement.
+# Parts of a '/'-separated path are counted from 0 as in the jobs, so part i is
+# list element i + 1; a missing part is null.
+PARSED_EDGES_SQL = """
+WITH p AS (
+  SELECT uri, relationship, meta,
+         string_split(relationship, '/') AS r, string_split("start", '/') AS s,
+         string_split("end", '/') AS e, "start", "end",
+         CASE WHEN json_valid(meta) AND json_type(meta, '$.weight') IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+              THEN CAST(json_extract(meta, '$.weight') AS DOUBLE) END AS parsed_weight
+  FROM concept_edges
+)
+SELECT uri, relationship, "start", "end", meta,
+       replace(CASE WHEN len(r) = 4 THEN r[3] || '/' || r[4] ELSE r[3] END, '_', ' ') AS relationship_name,
+       replace(s[4], '_', ' ') AS start_name, s[3] AS start_language, s[5] AS start_sense,
+       replace(e[4], '_', ' ') AS end_name, e[3] AS end_language, e[5] AS end_sense,
+       parsed_weight, coalesce(parsed_weight, 1.0) AS weight
+FROM p
+"""
+
+CONCEPT_EDGES_LOAD_SQL = f"""
+SELECT uri, relationship, relationship_name, start_name, start_language, start_sense,
+       end_name, end_language, end_sense, weight
+FROM ({PARSED_EDGES_SQL})
+"""
+
+CONCEPT_WEIGHT_PROFILE_SQL = f"""
+SELECT relationship, count(*) AS edges,
+       count(*) FILTER (WHERE weight < 0.5) AS below_threshold,
+       count(*) FILTER (WHERE parsed_weight IS NULL) AS default_weight,
+       avg(weight) AS mean_weight, max(weight) AS max_weight
+FROM ({PARSED_EDGES_SQL})
+GROUP BY relationship
+"""
+
+USABLE_EDGES_SQL = f"""
+SELECT uri, relationship, "start", "end", weight
+FROM ({PARSED_EDGES_SQL})
+WHERE start_language IN ('en', 'nl', 'id', 'ms') AND end_language IN ('en', 'nl', 'id', 'ms')
+  AND relationship IN ({", ".join("'" + r + "'" for r in DEFAULT_RELATIONSHIPS)})
+  AND weight >= 0.5
+"""
+
+TOP_START_CONCEPTS_SQL = f"""
+SELECT "start", out_edges, CAST(row_number() OVER (ORDER BY out_edges DESC, "start") AS INTEGER) AS rank
+FROM (SELECT "start", count(*) AS out_edges FROM ({USABLE_EDGES_SQL}) GROUP BY "start")
+ORDER BY out_edges DESC, "start"
+LIMIT 100
+"""
+
+STOPWORD_SET_SQL = """
+SELECT lower(trim(term)) AS word,
+       list_sort(list(DISTINCT language) FILTER (WHERE language IS NOT NULL)) AS languages
+FROM stopwords
+WHERE lower(trim(term)) <> ''
+GROUP BY 1
+"""

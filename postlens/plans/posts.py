@@ -54,22 +54,24 @@ def tweet_language(spark: SparkSession, base: str) -> DataFrame:
 
 def tweet_point(spark: SparkSession, base: str) -> DataFrame:
     """Exact location of posts with a 'Point' of at least two numbers."""
-    t = _distinct_tweets(spark, base, "coordinates_type", "coordinates")
+    # Captures are filtered before one row per id is kept, so a post counts as
+    # located when any of its captures carries a valid point.
+    t = read_tweets(spark, base).select("id", "coordinates_type", "coordinates")
     lat = point_latitude(F.col("coordinates_type"), F.col("coordinates"))
     lon = point_longitude(F.col("coordinates_type"), F.col("coordinates"))
     ok = (F.col("coordinates_type") == "Point") & (F.size("coordinates") >= 2)
-    return t.where(ok).select("id", lat.alias("latitude"), lon.alias("longitude"))
+    return t.where(ok).select("id", lat.alias("latitude"), lon.alias("longitude")).dropDuplicates(["id"])
 
 
 def tweet_place_centre(spark: SparkSession, base: str) -> DataFrame:
     """Centre of the place bounding box for posts whose box has at least three corners."""
-    t = _distinct_tweets(spark, base, "place_id", "place_bbox")
+    t = read_tweets(spark, base).select("id", "place_id", "place_bbox")
     return t.where(F.size("place_bbox") >= 6).select(
         "id",
         prefixed(F.col("place_id")).alias("place_id"),
         bbox_centre_latitude(F.col("place_bbox")).alias("latitude"),
         bbox_centre_longitude(F.col("place_bbox")).alias("longitude"),
-    )
+    ).dropDuplicates(["id"])
 
 
 # ---------------------------------------------------------------- token chain steps
@@ -352,3 +354,23 @@ def posts_json_export(spark: SparkSession, base: str, path: str | None = None) -
     docs.write.mode("append").json(path)
     return docs
 
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# per-post location and language fields; the tests compare each job with it.
+TWEET_LANGUAGE_SQL = """
+SELECT DISTINCT id, CASE WHEN lang = 'in' THEN 'id' ELSE lang END AS language FROM tweets
+"""
+
+TWEET_POINT_SQL = """
+SELECT DISTINCT id, coordinates[2] AS latitude, coordinates[1] AS longitude
+FROM tweets
+WHERE coordinates_type = 'Point' AND len(coordinates) >= 2
+"""
+
+TWEET_PLACE_CENTRE_SQL = """
+SELECT DISTINCT id, 'twitter-' || place_id AS place_id,
+       (place_bbox[2] + place_bbox[4]) / 2 AS latitude, (place_bbox[1] + place_bbox[5]) / 2 AS longitude
+FROM tweets
+WHERE len(place_bbox) >= 6
+"""
