@@ -167,12 +167,17 @@ def compile_terms(terms: DataFrame, max_words: int = 2) -> DataFrame:
     ``terms`` has class, term_tokenized and term_tokens; a term is usable when it
     is non-empty and has at most ``max_words`` tokens.
     """
-    usable = terms.where(
-        (F.char_length("term_tokenized") > 0) & (F.size("term_tokens") <= max_words)
-    )
-    return usable.groupBy("class").agg(
-        F.array_sort(F.collect_set("term_tokenized")).alias("terms")
-    )
+    return usable_terms(terms, max_words).groupBy("class").agg(F.array_sort(F.collect_list("term")).alias("terms"))
+
+
+def usable_terms(terms: DataFrame, max_words: int = 2) -> DataFrame:
+    """Distinct (class, term) rows of the non-empty terms of at most ``max_words`` tokens.
+
+    This is the dictionary as matching consumes it: rows, not one array per
+    class, so no class's term set ever has to fit in one task.
+    """
+    usable = terms.where((F.char_length("term_tokenized") > 0) & (F.size("term_tokens") <= max_words))
+    return usable.select("class", F.col("term_tokenized").alias("term")).distinct()
 
 
 def build_dictionary(
@@ -190,12 +195,24 @@ def build_dictionary(
     With ``stem`` every term's tokens are stemmed by the term's language before
     compiling, so the dictionary can be matched against stemmed post tokens.
     """
+    union = expanded_terms(seeds, words, edges, languages, relationships, min_weight, stem)
+    return compile_terms(union, max_words)
+
+
+def expanded_terms(
+    seeds: DataFrame,
+    words: DataFrame,
+    edges: DataFrame,
+    languages: Sequence[str] = DEFAULT_LANGUAGES,
+    relationships: Sequence[str] = DEFAULT_RELATIONSHIPS,
+    min_weight: float | None = DEFAULT_MIN_WEIGHT,
+    stem: bool = False,
+) -> DataFrame:
+    """Cleaned seeds and their one-hop related terms, tokenised (and stemmed on request)."""
     cleaned = clean_seeds(seeds.where(F.col("term").isNotNull()), words)
     related = expand_one_hop(cleaned, filter_edges(edges, languages, relationships, min_weight))
     union = expanded_union(cleaned, related, with_language=stem)
-    if stem:
-        union = stem_terms(union)
-    return compile_terms(union, max_words)
+    return stem_terms(union) if stem else union
 
 
 def dictionary_terms(compiled: DataFrame) -> DataFrame:

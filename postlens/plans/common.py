@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.dictionary import build_dictionary, dictionary_terms
+from ..operators.dictionary import build_dictionary, dictionary_terms, expanded_terms, usable_terms
 from ..operators.matching import post_classes, term_hits, vocabulary
 from ..operators.stemming import stem_tokens
 from ..operators.tokens import clean_post_tokens, stopword_set, with_shingles
@@ -69,9 +69,16 @@ def dictionary(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
     )
 
 
+def dictionary_rows(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
+    """The same dictionary as distinct (class, term) rows, the form matching consumes."""
+    terms = expanded_terms(read_seeds(spark, base), stopwords(spark, base), read_edges(spark, base), stem=stem)
+    return usable_terms(terms)
+
+
 def hits_for(tokens_df: DataFrame, compiled: DataFrame) -> DataFrame:
     """Exact and approximate hits of the tokens' vocabulary against the compiled dictionary."""
-    return term_hits(vocabulary(tokens_df), dictionary_terms(compiled))
+    terms = compiled if "term" in compiled.columns else dictionary_terms(compiled)
+    return term_hits(vocabulary(tokens_df), terms)
 
 
 def label_parts(
@@ -82,7 +89,7 @@ def label_parts(
     With ``stem`` both the post tokens and the dictionary terms are stemmed by language.
     """
     toks = shingled_tokens(spark, base, carry, keep_unigrams=keep_unigrams, stem=stem)
-    return toks, hits_for(toks, dictionary(spark, base, stem=stem))
+    return toks, hits_for(toks, dictionary_rows(spark, base, stem=stem))
 
 
 def labelled(

@@ -47,6 +47,8 @@ def test_labels_equal_full_comparison(spark, data_root, folder):
     base = os.path.join(data_root, folder)
     toks, hits = common.label_parts(spark, base)
     terms = [(r["class"], r.term) for r in dictionary_terms(common.dictionary(spark, base)).distinct().collect()]
+    rows = [(r["class"], r.term) for r in common.dictionary_rows(spark, base).collect()]
+    assert sorted(rows, key=str) == sorted(terms, key=str)
     tokens_by_post = {r.id: list(r.tokens) for r in toks.collect()}
     want_classes, want_details = _brute(tokens_by_post, terms)
 
@@ -59,3 +61,14 @@ def test_labels_equal_full_comparison(spark, data_root, folder):
         assert got[key].exact_terms == sorted(exact), key
         assert Counter(got[key].partial_terms) == Counter(partial), key
         assert got[key].matches == sorted(exact | set(partial)), key
+
+
+def test_class_post_counts_and_shares(spark, small):
+    from postlens.plans.labelling import class_post_counts
+
+    labels = [list(r.classes) for r in common.labelled(spark, small).select("classes").collect()]
+    want = Counter(c for cs in labels for c in cs)
+    got = {r["class"]: (r.posts, r.share) for r in class_post_counts(spark, small).collect()}
+    assert {c: p for c, (p, _) in got.items()} == dict(want)
+    for c, (p, share) in got.items():
+        assert abs(share - p / len(labels)) < 1e-12
