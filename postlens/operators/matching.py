@@ -152,7 +152,11 @@ def term_hits(
     exact: the token equals the term. partial: the token is longer than
     ``min_token_length`` and its similarity with the term reaches ``t``.
     """
-    terms = terms.select("class", "term").distinct()
+    # Both inputs feed the exact join, the approximate join and their size checks:
+    # write each once instead of recomputing the token chain and the dictionary
+    # expansion (a scan of the whole edge list) behind them several times.
+    terms = materialize(terms.select("class", "term").distinct())
+    vocab = materialize(vocab.select("token"))
     small_terms = bounded_broadcast(terms, max_broadcast_rows)
     exact = vocab.join(small_terms, vocab["token"] == small_terms["term"]).select(
         "token", "class", "term", F.lit(True).alias("exact"), F.lit(False).alias("partial")

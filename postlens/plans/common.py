@@ -17,6 +17,7 @@ from ..operators.matching import post_classes, term_hits, vocabulary
 from ..operators.stemming import stem_tokens
 from ..operators.tokens import clean_post_tokens, stopword_set, with_shingles
 from ..sources.tables import read_edges, read_seeds, read_stopwords, read_tweets
+from ..session import materialize
 from ..sources.tweets import distinct_posts, tweets_to_posts
 
 
@@ -88,7 +89,9 @@ def label_parts(
 
     With ``stem`` both the post tokens and the dictionary terms are stemmed by language.
     """
-    toks = shingled_tokens(spark, base, carry, keep_unigrams=keep_unigrams, stem=stem)
+    # The tokens are read twice (vocabulary, then per-post labels); writing them
+    # once to the checkpoint folder runs the deduplication and token chain once.
+    toks = materialize(shingled_tokens(spark, base, carry, keep_unigrams=keep_unigrams, stem=stem))
     return toks, hits_for(toks, dictionary_rows(spark, base, stem=stem))
 
 

@@ -7,6 +7,11 @@ labelling code through ``foreachBatch``. Outputs are written per batch id with
 instead of adding to it; running totals are versioned by batch id the same way.
 Together with the checkpointed offsets and state this gives exactly-once
 results across stops and restarts.
+
+Removing repeated captures by post id keeps one state entry per distinct id
+seen, which is what an exact one-row-per-post result needs; on a cluster the
+session should use the RocksDB state store provider so this state lives on
+local disk and in the checkpoint rather than on the executor heap.
 """
 
 from __future__ import annotations
@@ -18,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..operators.matching import post_classes
 from ..operators.tokens import clean_post_tokens, stopword_set, with_shingles
-from ..operators.dictionary import build_dictionary
+from ..operators.dictionary import expanded_terms, usable_terms
 from ..plans.common import hits_for
 from ..schemas import TWEET_SCHEMA
 from ..session import checkpoint_dir, output_root
@@ -53,16 +58,21 @@ def _source(base: str, table: str, source: tuple[str, str] | None) -> tuple[str,
 
 
 def fixed_dictionary(spark: SparkSession, base: str, path: str) -> DataFrame:
-    """Build the compiled dictionary once, store it, and return the stored table."""
+    """Build the dictionary's (class, term) rows once, store them, and return the stored table.
+
+    Every micro-batch matches against the same stored terms, so a restarted
+    stream labels replayed batches exactly as before.
+    """
     stop = stopword_set(read_stopwords(spark, base))
-    build_dictionary(read_seeds(spark, base), stop, read_edges(spark, base)).write.mode("overwrite").parquet(path)
+    terms = usable_terms(expanded_terms(read_seeds(spark, base), stop, read_edges(spark, base)))
+    terms.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
-def label_batch(posts: DataFrame, stop: DataFrame, compiled: DataFrame) -> DataFrame:
+def label_batch(posts: DataFrame, stop: DataFrame, terms: DataFrame) -> DataFrame:
     """(id, timestamp, classes) for a static batch of posts (one row per id)."""
     toks = with_shingles(clean_post_tokens(posts, stop, carry=["timestamp"]))
-    classes = post_classes(toks, hits_for(toks, compiled))
+    classes = post_classes(toks, hits_for(toks, terms))
     return toks.select("id", "timestamp").join(classes, "id")
 
 
