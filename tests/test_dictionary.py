@@ -92,3 +92,4 @@ def test_weight_parsing(spark):
 
     got = [r[0] for r in df.select(edge_weight(F.col("meta"))).collect()]
     assert got == [2.5, 1.0, 1.0, 1.0, 1.0, 3.0]
+
