@@ -374,3 +374,9 @@ SELECT DISTINCT id, 'twitter-' || place_id AS place_id,
 FROM tweets
 WHERE len(place_bbox) >= 6
 """
+
+RECRAWL_NEW_POSTS_SQL = """
+SELECT DISTINCT r.id, r.id_str, r.timestamp_ms
+FROM tweet_recrawl r
+WHERE NOT EXISTS (SELECT 1 FROM tweets t WHERE t.id = r.id)
+"""

@@ -17,6 +17,7 @@ CASES = [
     (posts.tweet_language, posts.TWEET_LANGUAGE_SQL),
     (posts.tweet_point, posts.TWEET_POINT_SQL),
     (posts.tweet_place_centre, posts.TWEET_PLACE_CENTRE_SQL),
+    (posts.recrawl_new_posts, posts.RECRAWL_NEW_POSTS_SQL),
 ]
 
 
