@@ -148,6 +148,7 @@ def expanded_union(cleaned_seeds: DataFrame, related: DataFrame, with_language:
         "term",
         "term_tokenized",
         split_tokens(F.col("term_tokenized")).alias("term_tokens"),
+        # Source value marking terms found through the concept graph: the graph's name.
         F.lit("conceptnet").alias("source"),
         "expanded_hop",
         *lang,

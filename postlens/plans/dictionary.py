@@ -163,7 +163,7 @@ def dictionary_json_export(spark: SparkSession, base: str, path: str | None = No
     return spark.read.schema("doc_id string, doc string").json(path)
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) stating the
+# SQL statements (DuckDB dialect, tables as views under their names) stating the
 # results of the edge jobs above; the tests compare each job with its statement.
 # Parts of a '/'-separated path are counted from 0 as in the jobs, so part i is
 # list element i + 1; a missing part is null.

@@ -356,7 +356,7 @@ def posts_json_export(spark: SparkSession, base: str, path: str | None = None) -
 
 
 
-# Reference SQL (DuckDB dialect, tables as views under their names) for the
+# SQL statements (DuckDB dialect, tables as views under their names) for the
 # per-post location and language fields; the tests compare each job with it.
 TWEET_LANGUAGE_SQL = """
 SELECT DISTINCT id, CASE WHEN lang = 'in' THEN 'id' ELSE lang END AS language FROM tweets
@@ -380,3 +380,14 @@ SELECT DISTINCT r.id, r.id_str, r.timestamp_ms
 FROM tweet_recrawl r
 WHERE NOT EXISTS (SELECT 1 FROM tweets t WHERE t.id = r.id)
 """
+
+_CONCAT_PART_SQL = r"""
+SELECT 'twitter-' || id_str AS id, regexp_replace(text, '[\r\n]', '', 'g') AS text,
+       TRY_CAST(trim(timestamp_ms) AS BIGINT) AS "timestamp", 'twitter-' || user_id_str AS actor_id,
+       '{table}' AS collection
+FROM {table}
+"""
+
+POST_COLLECTIONS_CONCAT_SQL = (
+    _CONCAT_PART_SQL.format(table="tweets") + "UNION ALL" + _CONCAT_PART_SQL.format(table="tweet_recrawl")
+)

@@ -18,6 +18,7 @@ CASES = [
     (posts.tweet_point, posts.TWEET_POINT_SQL),
     (posts.tweet_place_centre, posts.TWEET_PLACE_CENTRE_SQL),
     (posts.recrawl_new_posts, posts.RECRAWL_NEW_POSTS_SQL),
+    (posts.post_collections_concat, posts.POST_COLLECTIONS_CONCAT_SQL),
 ]
 
 
