@@ -391,3 +391,16 @@ FROM {table}
 POST_COLLECTIONS_CONCAT_SQL = (
     _CONCAT_PART_SQL.format(table="tweets") + "UNION ALL" + _CONCAT_PART_SQL.format(table="tweet_recrawl")
 )
+
+# With the default parameters (no filter, no skip, no limit) the scan returns every row.
+TWEETS_SCAN_SQL = """
+SELECT id, id_str, timestamp_ms, text, lang FROM tweets
+"""
+
+POST_HEAD_SQL = r"""
+SELECT 'twitter-' || id_str AS id, TRY_CAST(trim(timestamp_ms) AS BIGINT) AS "timestamp",
+       regexp_replace(text, '[\r\n]', '', 'g') AS text
+FROM tweets
+ORDER BY 2 ASC NULLS LAST, 1, user_name
+LIMIT 20
+"""

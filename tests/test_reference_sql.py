@@ -19,6 +19,8 @@ CASES = [
     (posts.tweet_place_centre, posts.TWEET_PLACE_CENTRE_SQL),
     (posts.recrawl_new_posts, posts.RECRAWL_NEW_POSTS_SQL),
     (posts.post_collections_concat, posts.POST_COLLECTIONS_CONCAT_SQL),
+    (posts.tweets_scan_query_limit_skip, posts.TWEETS_SCAN_SQL),
+    (posts.post_head, posts.POST_HEAD_SQL),
 ]
 
 
