@@ -169,6 +169,8 @@ TAKE_ORDERED_MAX = 100_000
 
 def ordered_slice(df: DataFrame, order: list, skip: int = 0, limit: int = 0) -> DataFrame:
     """Rows ``skip`` .. ``skip+limit`` of ``df`` in a total order (``limit`` 0 = to the end)."""
+    if skip == 0 and limit == 0:
+        return df.orderBy(*order)
     if limit > 0 and skip + limit <= TAKE_ORDERED_MAX:
         return df.orderBy(*order).offset(skip).limit(limit) if skip else df.orderBy(*order).limit(limit)
     # Range-partitioned sort, written once so partition boundaries stay fixed, then

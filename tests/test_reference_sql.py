@@ -36,3 +36,4 @@ def test_job_matches_sql_on_odd_tables(spark, data_root, job, sql):
 
     odd = os.path.join(data_root, "odd")
     assert_same_rows(job(spark, odd), odd, sql)
+
