@@ -72,3 +72,15 @@ def test_class_post_counts_and_shares(spark, small):
     assert {c: p for c, (p, _) in got.items()} == dict(want)
     for c, (p, share) in got.items():
         assert abs(share - p / len(labels)) < 1e-12
+
+
+def test_actor_class_profile_shares(spark, small):
+    from postlens.plans.labelling import actor_class_profile
+
+    lab = common.labelled(spark, small, carry=["actor_id"]).select("actor_id", "classes").collect()
+    per_actor = Counter(r.actor_id for r in lab)
+    want = Counter((r.actor_id, c) for r in lab for c in r.classes)
+    got = {(r.actor_id, r["class"]): (r.posts, r.share) for r in actor_class_profile(spark, small).collect()}
+    assert {k: p for k, (p, _) in got.items()} == dict(want)
+    for (actor, _), (p, share) in got.items():
+        assert abs(share - p / per_actor[actor]) < 1e-12
