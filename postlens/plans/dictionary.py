@@ -221,3 +221,18 @@ FROM stopwords
 WHERE lower(trim(term)) <> ''
 GROUP BY 1
 """
+
+SENSE_COPIES_SQL = """
+SELECT class, term, language, term_sense FROM seed_terms WHERE term_sense IS NOT NULL
+UNION ALL
+SELECT s.class, s.term, s.language, v.sense
+FROM seed_terms s, (VALUES (NULL), ('n'), ('v'), ('a')) AS v(sense)
+WHERE s.term_sense IS NULL
+"""
+
+SEED_DEFAULTS_SQL = """
+SELECT class, term, term_sense, language, source, 0 AS expanded_num, 0 AS expanded_hop,
+       10.0 AS expanded_weight, NULL AS expanded_relationship, NULL AS expanded_concept,
+       NULL AS expanded_from
+FROM seed_terms
+"""

@@ -14,6 +14,8 @@ CASES = [
     (dictionary.concept_filter, dictionary.USABLE_EDGES_SQL),
     (dictionary.concept_degree_top, dictionary.TOP_START_CONCEPTS_SQL),
     (dictionary.stopwords_union, dictionary.STOPWORD_SET_SQL),
+    (dictionary.sense_expand, dictionary.SENSE_COPIES_SQL),
+    (dictionary.seed_defaults, dictionary.SEED_DEFAULTS_SQL),
     (posts.tweet_language, posts.TWEET_LANGUAGE_SQL),
     (posts.tweet_point, posts.TWEET_POINT_SQL),
     (posts.tweet_place_centre, posts.TWEET_PLACE_CENTRE_SQL),
