@@ -2,8 +2,9 @@
 
 The chain is: fold -> split at whitespace -> noise filter -> stopword removal ->
 shingles. Every step but stopword removal is a column expression. Stopword
-removal is relational: tokens are exploded with their position, anti-joined to
-the stopword table (broadcast behind a size check) and collected back in order.
+removal is relational: tokens are exploded with their position, joined to the
+stopword table (broadcast behind a size check), and those without a match are
+collected back in order, so a row of only stopwords stays with an empty list.
 When the input is one row per post id and already hash-partitioned by id (as
 ``distinct_posts`` leaves it) the collect needs no further shuffle.
 """
@@ -44,15 +45,18 @@ def remove_stopwords(
     """Drop tokens whose lower case is in ``words.word``; keep order and repeats of the rest.
 
     ``key`` must identify rows of ``df``. Returns ``key``, the ``carry`` columns and
-    ``out_col`` (default ``tokens_col``). Rows without tokens come back with [].
+    ``out_col`` (default ``tokens_col``). Rows without tokens, and rows whose tokens
+    are all stopwords, come back with [].
     Empty tokens are never stopwords (the cleaned stopword set has no empty word).
     """
     out_col = out_col or tokens_col
     stop = bounded_broadcast(words.select(F.col("word").alias("_stop")).distinct(), max_broadcast_rows)
     exploded = df.select(key, *carry, F.posexplode_outer(tokens_col).alias("_pos", "_tok"))
-    kept = exploded.join(stop, F.lower(F.col("_tok")) == F.col("_stop"), "left_anti")
-    pairs = F.collect_list(F.when(F.col("_tok").isNotNull(), F.struct("_pos", "_tok")))
-    return kept.groupBy(key).agg(
+    # A left join keeps the key of a row whose tokens are all stopwords.
+    marked = exploded.join(stop, F.lower(F.col("_tok")) == F.col("_stop"), "left")
+    kept = F.col("_tok").isNotNull() & F.col("_stop").isNull()
+    pairs = F.collect_list(F.when(kept, F.struct("_pos", "_tok")))
+    return marked.groupBy(key).agg(
         *[F.first(c).alias(c) for c in carry],
         F.transform(F.sort_array(pairs), lambda s: s["_tok"]).alias(out_col),
     )
