@@ -2,15 +2,14 @@
 
 A similarity is a whole percentage p: two sets link if 100 * |both| >= p * |either|.
 
-Small sets enumerate subsets. Sets of a and b shingles link exactly if they share
-a subset of ``shared(a, b, p)`` shingles, so every such subset, with the two
-sizes, is a key, and sharing it proves the link.
-
-Large sets use inverted lists. For a class of sizes, the range of hash values is
-cut into more slots than two linked sets can differ in, so some slot holds the
-same shingles in both. The lists are kept by a slot's whole content, not by
-single shingles, so a passage that many documents share makes no long list. Those
-who meet in a list are only candidates.
+Small sets enumerate subsets: sets of a and b shingles link exactly if they share a
+subset of ``shared(a, b, p)`` shingles, so the subsets of that size are their keys.
+
+Large sets stand in inverted lists of single shingles. Two linked sets differ in so
+few shingles that, in any order common to all sets, their first ``list_length``
+shingles overlap. The order puts rare shingles first, so a passage that many
+documents share makes no long list. How common a shingle is comes from a table of
+counts of fixed size; its errors change the order, never the links found.
 """
 
 from __future__ import annotations
@@ -24,10 +23,10 @@ from xxhash import xxh3_64_intdigest
 
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
-#: Largest over smallest size of a class.
-_CLASS = 1.5
-#: What a shingle's share in checking a candidate costs, against a key.
-_CHECK = 0.1
+#: Bits of a shingle's hash that choose its counter.
+COUNTER_BITS = 20
+#: What one shingle costs, against a key, when a candidate from a list is fetched and checked.
+_CHECK = 2
 
 
 def mixed(h: np.ndarray) -> np.ndarray:
@@ -55,6 +54,22 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
+def set_id(s: np.ndarray) -> int:
+    """A signed 64-bit name for a set's content."""
+    return int(np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64))
+
+
+def counters(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of these sets fall to each counter."""
+    at = np.concatenate(sets) >> np.uint64(64 - COUNTER_BITS)
+    return np.bincount(at.astype(np.int64), minlength=1 << COUNTER_BITS)
+
+
+def magnitude(counts: np.ndarray) -> np.ndarray:
+    """Counts by powers of two: what the order of shingles needs of them."""
+    return np.ceil(np.log2(counts + 1.0)).astype(np.uint8)
+
+
 def shared(a: int, b: int, p: int) -> int:
     """Fewest common shingles with which sets of a and b shingles link."""
     return -(-p * (a + b) // (100 + p))
@@ -65,60 +80,35 @@ def partners(n: int, p: int) -> range:
     return range(-(-p * n // 100), 100 * n // p + 1)
 
 
-@lru_cache(maxsize=None)
-def slots(size_class: int, p: int) -> tuple[int, int]:
-    """(slots, most differing shingles) of the class's lists; a class starts at _CLASS ** size_class."""
-    largest = int(np.ceil(_CLASS ** (size_class + 1))) - 1
-    differ = largest * (100 - p) // p
-    # at a lower similarity slots are small and some empty, so there are a few more
-    return differ + 1 + differ * (100 - p) // 100, differ
-
-
-@lru_cache(maxsize=None)
-def classes(n: int, p: int) -> tuple[int, ...]:
-    """Classes of the pairs that a set of n shingles can be in: a pair has that of its smaller set."""
-    of = lambda size: max(c for c in range(60) if int(np.ceil(_CLASS**c)) <= size)
-    return tuple(range(of(max(1, partners(n, p)[0])), of(n) + 1))
+def list_length(n: int, p: int) -> int:
+    """In how many lists a set of n shingles stands."""
+    return n - -(-p * n // 100) + 1
 
 
 @lru_cache(maxsize=None)
 def boundary(p: int) -> int:
     """Largest size up to which subsets cost less than lists and the checks they need."""
     n = 1
-    while True:
-        subsets = sum(comb(n, shared(n, m, p)) for m in partners(n, p))
-        lists = sum(slots(c, p)[0] for c in classes(n, p))
-        if subsets > lists * (1 + _CHECK * n):
-            return n - 1
+    while sum(comb(n, shared(n, m, p)) for m in partners(n, p)) <= list_length(n, p) * (1 + _CHECK * n):
         n += 1
+    return n - 1
 
 
-def subset_keys(s: np.ndarray, p: int) -> np.ndarray:
-    """Keys of a small set; a shared key proves a link if both its sizes are present."""
-    n, keys, scrambled = len(s), [], mixed(s)
-    total = scrambled.sum(dtype=np.uint64)
-    for m in partners(n, p):
-        if m > boundary(p):
-            break
-        a, b = min(n, m), max(n, m)
-        for left_out in combinations(range(n), n - shared(n, m, p)):
-            rest = total - scrambled[list(left_out)].sum(dtype=np.uint64)
-            keys.append(rest * _A + np.uint64(a << 20 | b))
-    return mixed(np.array(keys, np.uint64))
-
-
-def list_keys(s: np.ndarray, p: int) -> np.ndarray:
-    """Keys of the lists in which a set stands."""
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mixed(s), dtype=np.uint64)])
+def keys(s: np.ndarray, p: int, common: np.ndarray) -> np.ndarray:
+    """Keys of a set; any two linked sets of different content have one in common."""
+    n, most = len(s), boundary(p)
     out = []
-    for c in classes(len(s), p):
-        n_slots, differ = slots(c, p)
-        edges = (np.arange(1, n_slots, dtype=np.float64) * (2.0**64 / n_slots)).astype(np.uint64)
-        at = np.concatenate([[0], np.searchsorted(s, edges), [len(s)]])
-        content = sums[at[1:]] - sums[at[:-1]]
-        names = np.arange(n_slots, dtype=np.uint64) | np.uint64(c + 1 << 40)
-        filled = at[1:] > at[:-1]
-        if n_slots - filled.sum() >= n_slots - differ:
-            filled[:] = True  # the slot that agrees may be an empty one
-        out.append(mixed(content * _A + mixed(names))[filled])
-    return np.concatenate(out)
+    if n <= most:
+        scrambled = mixed(s)
+        total = scrambled.sum(dtype=np.uint64)
+        for m in partners(n, p):
+            if m > most:
+                break
+            pair = np.uint64(min(n, m) << 20 | max(n, m))
+            left_out = np.array(list(combinations(range(n), n - shared(n, m, p))), np.int64)
+            out.append((total - scrambled[left_out].sum(axis=1, dtype=np.uint64)) * _A + pair)
+    subsets = mixed(np.concatenate(out)) if out else np.empty(0, np.uint64)
+    if partners(n, p)[-1] <= most:
+        return subsets
+    by_rarity = np.argsort(common[(s >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)], kind="stable")
+    return np.concatenate([subsets, s[by_rarity[: list_length(n, p)]]])
