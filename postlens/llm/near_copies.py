@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast, fresh_path, materialize, table_path
+from ..session import bounded_broadcast, materialize, table_path
 from . import shingle_keys
 from .components import components
+from .tables import stored
 
 _SLICES = 64
 
@@ -30,7 +31,7 @@ def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << shingle_keys.COUNTER_BITS, np.int64)
         for batch in batches:
-            sets = [shingle_keys.shingle_set(t, words) for t in batch.column(0).to_pylist()]
+            sets = [shingle_keys.shingle_set(t, words) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             if sets:
                 total += shingle_keys.counters(sets)
         yield sliced(dict(enumerate(np.split(total, _SLICES))))
@@ -61,30 +62,49 @@ def keyed_sets(texts: DataFrame, words: int, similarity: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, names, keys = [], [], []
-            for text in batch.column(1).to_pylist():
+            sizes, names, sketches, keys = [], [], [], []
+            for text in batch.column(1).cast(pa.binary()).to_pylist():
                 s = shingle_keys.shingle_set(text, words)
                 name = shingle_keys.set_id(s)
                 new = len(s) and name not in seen
                 seen.add(name)
                 sizes.append(len(s))
                 names.append(name)
+                sketches.append(shingle_keys.parities(s) if new else None)
                 keys.append(shingle_keys.keys(s, similarity, common.value).view(np.int64) if new else None)
             columns = [
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                pa.array(keys, pa.list_(pa.int64())),
+                pa.array(sketches, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "sketch", "keys"])
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, keys array<long>")
+    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, keys array<long>")
+
+
+def possible(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Those (a, b) pairs of set ids that sizes and sketches don't rule out."""
+    known = sets.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["set_id"])
+    x, y = known.alias("x"), known.alias("y")
+    both = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
+    differ = F.aggregate(
+        F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits
+    )
+    # linked sets of a and b shingles differ in (a + b) * (100 - p) / (100 + p) at most
+    most = (F.col("x.n") + F.col("y.n")) * (100 - similarity)
+    sizes = 100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")
+    return both.filter(sizes & (differ * (100 + similarity) <= most)).select("a", "b")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Those of the (a, b) pairs of set ids whose sets link. Only their sets are built again and moved."""
+    """Those of the (a, b) pairs of set ids whose sets link.
+
+    Sketches rule out most of the others; only the sets left are built again and moved.
+    """
+    pairs = materialize(possible(pairs, sets, similarity))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [shingle_keys.shingle_set(t, words) for t in batch.column(0).to_pylist()]
+            found = [shingle_keys.shingle_set(t, words) for t in batch.column(0).cast(pa.binary()).to_pylist()]
             columns = [
                 pa.array([shingle_keys.set_id(s) for s in found], pa.int64()),
                 pa.array([s.view(np.int64) for s in found], pa.list_(pa.int64())),
@@ -117,13 +137,10 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     component; null doc_ids stay null; other columns are ignored; an empty table
     gives no rows.
     """
-    spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    path = fresh_path(spark, "shingle-sets")
-    keyed_sets(texts, words, similarity).write.parquet(path)
-    stored = spark.read.parquet(path)
-    sets = stored.select("doc_id", "n_shingles", "set_id")
-    rows = stored.select(F.explode("keys").alias("key"), "set_id")
+    described = stored(keyed_sets(texts, words, similarity), "shingle-sets")
+    sets = described.drop("keys")
+    rows = described.select(F.explode("keys").alias("key"), "set_id")
 
     lists = rows.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"))
     lists = materialize(lists.filter("a < b"))

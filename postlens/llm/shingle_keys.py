@@ -25,6 +25,7 @@ _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _SHIFT = np.uint64(32)
 #: Bits of a shingle's hash that choose its counter.
 COUNTER_BITS = 20
+SKETCH_BITS = 1024
 #: What one shingle costs, against a key, when a candidate from a list is fetched and checked.
 _CHECK = 2
 
@@ -36,16 +37,40 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> _SHIFT)
 
 
-def shingle_set(text: str | None, words: int) -> np.ndarray:
-    """Sorted distinct hashes of the runs of so many words; A-Z count as a-z.
+#: A character's value in word hashes, by UTF-8 byte: A-Z count as a-z, and white space as 0.
+_VALUES = np.arange(1, 257, dtype=np.uint64)
+_VALUES[65:91] = _VALUES[97:123]
+_VALUES[[9, 10, 11, 12, 13, 32]] = 0
+
+
+@lru_cache(maxsize=2)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers 0 to n - 1 of a base and of its inverse modulo 2 ** 64."""
+    bases = int(_B), pow(int(_B), -1, 2**64)
+    return tuple(np.cumprod(np.concatenate([[np.uint64(1)], np.full(n - 1, b, np.uint64)]), dtype=np.uint64) for b in bases)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """A hash of each white-space separated word, from running sums over the whole text."""
+    values = _VALUES[np.frombuffer(text, np.uint8)]
+    inside = np.zeros(len(values) + 2, np.int8)
+    inside[1:-1] = values != 0
+    edges = np.flatnonzero(np.diff(inside))
+    powers, inverses = _powers(1 << max(16, len(values).bit_length()))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], dtype=np.uint64, out=sums[1:])
+    return (sums[edges[1::2]] - sums[edges[::2]]) * inverses[edges[::2]]
+
+
+def shingle_set(text: bytes | None, words: int) -> np.ndarray:
+    """Sorted distinct hashes of the runs of so many words of a UTF-8 text; A-Z count as a-z.
 
     A text with fewer words has its whole sequence as its one shingle; without
     words the set is empty.
     """
-    found = (text or "").encode().lower().split()  # bytes: ASCII letters and white space only
-    if not found:
-        return np.empty(0, np.uint64)
-    h = np.fromiter(map(xxh3_64_intdigest, found), np.uint64, len(found))
+    h = mixed(word_hashes(text or b""))
+    if not len(h):
+        return h
     k = min(words, len(h))
     n = len(h) - k + 1
     out = np.full(n, k, np.uint64)
@@ -54,6 +79,15 @@ def shingle_set(text: str | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
+def parities(s: np.ndarray) -> np.ndarray:
+    """For each of SKETCH_BITS places, whether an odd number of the set's shingles fall there, as 64-bit integers.
+
+    Two sets differ in at least as many shingles as these bits do.
+    """
+    odd = np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def set_id(s: np.ndarray) -> int:
     """A signed 64-bit name for a set's content."""
     return int(np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64))
