@@ -11,10 +11,11 @@ are then compared directly, so no link that would join two groups is missed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import bounded_broadcast, materialize, table_path
@@ -23,6 +24,8 @@ from .components import components
 from .tables import stored
 
 _SLICES = 64
+#: Numbers whose xor with the set ids gives the orders.
+_ORDERS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
 
 
 def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -81,26 +84,20 @@ def keyed_sets(texts: DataFrame, words: int, similarity: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, keys array<long>")
 
 
-def possible(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
-    """Those (a, b) pairs of set ids that sizes and sketches don't rule out."""
-    known = sets.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["set_id"])
-    x, y = known.alias("x"), known.alias("y")
-    both = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, F.col("b") == F.col("y.set_id"))
-    differ = F.aggregate(
-        F.zip_with("x.sketch", "y.sketch", lambda p, q: F.bit_count(p.bitwiseXOR(q))), F.lit(0), lambda total, bits: total + bits
+def may_link(similarity: int) -> Column:
+    """Whether sizes ``n`` and sketches of the rows ``x`` and ``y`` leave a link possible."""
+    differ = sum(
+        (F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(shingle_keys.SKETCH_BITS // 64)),
+        F.lit(0),
     )
     # linked sets of a and b shingles differ in (a + b) * (100 - p) / (100 + p) at most
     most = (F.col("x.n") + F.col("y.n")) * (100 - similarity)
     sizes = 100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")
-    return both.filter(sizes & (differ * (100 + similarity) <= most)).select("a", "b")
+    return sizes & (differ * (100 + similarity) <= most)
 
 
 def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
-    """Those of the (a, b) pairs of set ids whose sets link.
-
-    Sketches rule out most of the others; only the sets left are built again and moved.
-    """
-    pairs = materialize(possible(pairs, sets, similarity))
+    """Those of the (a, b) pairs of set ids whose sets link. Only their sets are built again and moved."""
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,28 +139,36 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     sets = described.drop("keys")
     rows = described.select(F.explode("keys").alias("key"), "set_id")
 
-    lists = rows.groupBy("key").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.count("*").alias("n"))
-    lists = materialize(lists.filter("a < b"))
+    known = sets.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["set_id"])
+
+    # A list's centre is its first set in one of a few orders, so large groups get as many centres.
+    order = F.element_at(F.array(*map(F.lit, _ORDERS)), (F.pmod("key", F.lit(len(_ORDERS))) + 1).cast("int"))
+    ordered = F.col("set_id").bitwiseXOR(order)
+    lists = rows.groupBy("key").agg(F.min(ordered).alias("a"), F.max(ordered).alias("b"), F.count("*").alias("n")).filter("a < b")
+    lists = materialize(lists.select("key", F.col("a").bitwiseXOR(order).alias("a"), F.col("b").bitwiseXOR(order).alias("b"), "n"))
     longer = lists.filter("n > 2").select("key", F.col("a").alias("first"))
     members = materialize(rows.join(bounded_broadcast(longer), "key").distinct())
     stars = members.filter("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    tried = materialize(lists.select("a", "b").unionAll(stars).distinct())
+    pairs = lists.select("a", "b").unionAll(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    x, y = known.alias("x"), known.alias("y")
+    tried = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, (F.col("b") == F.col("y.set_id")) & may_link(similarity))
+    tried = materialize(tried.select("a", "b"))
     links = materialize(linked(tried, sets, texts, words, similarity))
     roots = components(links)
 
-    # sets of one list that are still apart, where sizes allow a link
-    size = sets.groupBy("set_id").agg(F.first("n_shingles").alias("n"))
+    # Sets of one list that are still apart: they meet within classes of similar sizes, and sketches decide who is compared.
     placed = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
         "key", "set_id", F.coalesce("root", "set_id").alias("root")
     )
     apart = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("key")
-    left = materialize(placed.join(apart, "key").join(size, "set_id"))
-    x, y = left.alias("x"), left.alias("y")
+    size_class = F.floor(F.log("n") / log(100 / similarity) + 1e-9)
+    left = materialize(placed.join(apart, "key").join(known, "set_id").withColumn("class", size_class))
+    near = left.withColumn("class", F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)))
+    x, y = left.alias("x"), near.alias("y")
     pairs = x.join(
         y,
-        (F.col("x.key") == F.col("y.key"))
-        & (F.col("x.root") < F.col("y.root"))
-        & (100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.class") == F.col("y.class"))
+        & (F.col("x.root") < F.col("y.root")) & may_link(similarity),
     ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
     pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
     if not pairs.isEmpty():
