@@ -41,7 +41,7 @@ def _fold_table() -> tuple[str, str]:
 FOLD_SRC, FOLD_DST = _fold_table()
 
 # Letters that fold to two ASCII letters.
-FOLD_MULTI = {"ß": "ss", "æ": "ae", "œ": "oe", "ĳ": "ij", "þ": "th", "ð": "d"}
+FOLD_MULTI = {"ß": "ss", "æ": "ae", "œ": "oe"}
 
 # Java's \s: blank, tab, newline, vertical tab, form feed, carriage return.
 WHITESPACE = "[ \\t\\n\\x0B\\f\\r]"

@@ -221,6 +221,13 @@ def dictionary_terms(compiled: DataFrame) -> DataFrame:
     return compiled.select("class", F.explode("terms").alias("term"))
 
 
+def _without(rows: DataFrame, seen: DataFrame) -> DataFrame:
+    """Rows whose (class, concept) ``seen`` does not hold; a null class equals a null class."""
+    other = seen.select(F.col("class").alias("_class"), F.col("concept").alias("_concept"))
+    same = F.col("class").eqNullSafe(F.col("_class")) & (F.col("concept") == F.col("_concept"))
+    return rows.join(other, same, "left_anti")
+
+
 def expand_hops(
     cleaned_seeds: DataFrame,
     edges: DataFrame,
@@ -245,12 +252,12 @@ def expand_hops(
             F.max("weight").alias("weight")
         )
         if found is not None:
-            round_rows = round_rows.join(found.select("class", "concept"), ["class", "concept"], "left_anti")
+            round_rows = _without(round_rows, found)
         new = materialize(round_rows.select("class", "concept", F.lit(hop).alias("hop"), "weight"))
         found = new if found is None else materialize(found.unionByName(new))
         if hop == hops or new.isEmpty():
             break
-        nxt = new.join(seen_keys, ["class", "concept"], "left_anti")
+        nxt = _without(new, seen_keys)
         sense = concept_sense(F.col("concept"))
         variants = F.when(
             sense.isNull(),

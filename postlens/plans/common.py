@@ -103,6 +103,11 @@ def labelled(
     return toks.join(post_classes(toks, hits), "id")
 
 
+def post_labels(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
+    """(id, classes) for every distinct post, without its tokens."""
+    return post_classes(*label_parts(spark, base, stem=stem))
+
+
 def post_class_rows(spark: SparkSession, base: str, carry: Sequence[str] = ()) -> DataFrame:
     """(id, carry..., class): one row per post and label ('none' when unmatched)."""
     lab = labelled(spark, base, carry)

@@ -52,17 +52,34 @@ def tweet_stream(
     return reader.parquet(folder)
 
 
-def _source(base: str, table: str, source: tuple[str, str] | None) -> tuple[str, str]:
-    """(folder, file pattern) of a stream: the caller's, else the table file in ``base``."""
-    return source or (base, f"{table}.parquet")
+def _source(spark: SparkSession, base: str, table: str, source: tuple[str, str] | None) -> tuple[str, str]:
+    """(folder, file pattern) of a stream: the caller's, else the table in ``base``, one file or a folder of parts."""
+    if source:
+        return source
+    path = f"{base.rstrip('/')}/{table}.parquet"
+    if _exists(spark, path, folder=True):
+        return path, "*.parquet"
+    if not _exists(spark, path):
+        raise FileNotFoundError(f"no table to stream at {path}")
+    return base, f"{table}.parquet"
+
+
+def _exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists (as a ``folder``), in whatever store it names."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(found) and (not folder or fs.getFileStatus(found).isDirectory())
 
 
 def fixed_dictionary(spark: SparkSession, base: str, path: str) -> DataFrame:
     """Build the dictionary's (class, term) rows once, store them, and return the stored table.
 
     Every micro-batch matches against the same stored terms, so a restarted
-    stream labels replayed batches exactly as before.
+    stream labels replayed batches, and new ones, exactly as before, even if the
+    seeds have changed since.
     """
+    if _exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path)
     stop = stopword_set(read_stopwords(spark, base))
     terms = usable_terms(expanded_terms(read_seeds(spark, base), stop, read_edges(spark, base)))
     terms.write.mode("overwrite").parquet(path)
@@ -129,7 +146,7 @@ def post_stream_labelling(
     out, ckpt = _paths(spark, "stream_labelled", out, checkpoint)
     compiled = fixed_dictionary(spark, base, f"{out}_dictionary")
     stop = stopword_set(read_stopwords(spark, base))
-    posts = tweets_to_posts(tweet_stream(spark, *_source(base, "tweets", source), files_per_batch=files_per_batch))
+    posts = tweets_to_posts(tweet_stream(spark, *_source(spark, base, "tweets", source), files_per_batch=files_per_batch))
     unique = posts.dropDuplicates(["id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
@@ -152,7 +169,7 @@ def class_counts_stream(
     out, ckpt = _paths(spark, "stream_class_counts", out, checkpoint)
     compiled = fixed_dictionary(spark, base, f"{out}_dictionary")
     stop = stopword_set(read_stopwords(spark, base))
-    posts = tweets_to_posts(tweet_stream(spark, *_source(base, "tweets", source), files_per_batch=files_per_batch))
+    posts = tweets_to_posts(tweet_stream(spark, *_source(spark, base, "tweets", source), files_per_batch=files_per_batch))
     unique = posts.dropDuplicates(["id"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +200,7 @@ def hourly_class_counts_stream(
     out, ckpt = _paths(spark, "stream_hourly_counts", out, checkpoint)
     compiled = fixed_dictionary(spark, base, f"{out}_dictionary")
     stop = stopword_set(read_stopwords(spark, base))
-    posts = tweets_to_posts(tweet_stream(spark, *_source(base, "tweets", source), files_per_batch=files_per_batch))
+    posts = tweets_to_posts(tweet_stream(spark, *_source(spark, base, "tweets", source), files_per_batch=files_per_batch))
     timed = posts.where(F.col("timestamp").isNotNull()).withColumn(
         "created", F.timestamp_millis("timestamp")
     )
@@ -214,7 +231,7 @@ def stream_dedup_ingest(
 ) -> DataFrame:
     """Ingest both collections as streams into one post table with one row per post id."""
     out, ckpt = _paths(spark, "stream_ingest", out, checkpoint)
-    a, b = sources or (_source(base, "tweets", None), _source(base, "tweet_recrawl", None))
+    a, b = sources or (_source(spark, base, "tweets", None), _source(spark, base, "tweet_recrawl", None))
     both = tweets_to_posts(tweet_stream(spark, *a, files_per_batch=files_per_batch)).unionByName(
         tweets_to_posts(tweet_stream(spark, *b, files_per_batch=files_per_batch))
     )
