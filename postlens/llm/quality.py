@@ -76,19 +76,21 @@ def measured(docs: DataFrame) -> DataFrame:
         docs.select(F.col("doc_id"), text.alias("text"))
         .withColumn("words", F.filter(F.split("text", SPACE), lambda w: w != ""))
         .withColumn("windows", window_hashes(F.col("words")))
+        # capitals, digits and symbols are counted in what is left without ordinary letters
+        .withColumn("rare", F.regexp_replace("text", r"[a-z\x20\n.,]+", ""))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
         .select(
             "doc_id",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-            F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
+            F.regexp_count("rare", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
             covered(F.col("windows")).cast("long").alias("n_repeat_words"),
             F.size("lines").alias("n_lines"),
             F.regexp_count("text", F.lit(PLAIN_WORD)).alias("plain"),
-            F.regexp_count("text", F.lit(r"\p{Lu}")).alias("upper"),
-            F.regexp_count("text", F.lit("!")).alias("bangs"),
-            F.regexp_count("text", F.lit("[0-9]")).alias("digit_chars"),
+            F.regexp_count("rare", F.lit(r"\p{Lu}")).alias("upper"),
+            F.regexp_count("rare", F.lit("!")).alias("bangs"),
+            F.regexp_count("rare", F.lit("[0-9]")).alias("digit_chars"),
         )
     )
     words, chars = F.greatest("n_words", F.lit(1)), F.greatest("word_chars", F.lit(1))
