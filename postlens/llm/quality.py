@@ -44,29 +44,27 @@ RULES = (
 LEAST_WORDS, MOST_REPEATED = 20, 0.3
 
 
-def window_hashes(words: Column) -> Column:
-    """A hash of each window of 8 words, in order."""
-    join = lambda array, by: F.filter(
-        F.zip_with(array, F.slice(array, by + 1, F.size(array)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))),
-        lambda h: h.isNotNull(),
-    )
-    doubled = F.transform(words, lambda w: F.xxhash64(w))
-    for by in (1, 2, 4):  # runs of 2, 4 and 8 words
-        doubled = join(doubled, by)
-    return doubled
+def joined(hashes: str, by: int) -> Column:
+    """A hash of every hash in the column ``hashes`` with the one ``by`` places on."""
+    both = F.zip_with(hashes, F.slice(hashes, by + 1, F.size(hashes)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+    return F.filter(both, lambda h: h.isNotNull())
+
+
+def placed(windows: str) -> Column:
+    """Window hashes with their places, sorted; null if none occurs twice."""
+    some = F.size(F.array_distinct(windows)) < F.size(windows)
+    return F.when(some, F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i")))))
 
 
-def covered(windows: Column) -> Column:
-    """How many words the repeated ones among these window hashes cover."""
-    placed = F.array_sort(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+def covered(places: str) -> Column:
+    """How many words the repeated windows among these ``placed`` ones cover."""
     twins = F.zip_with(
-        placed, F.slice(placed, 2, F.size(placed)), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))
+        places, F.slice(places, 2, F.size(places)), lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"]))
     )
     starts = F.array_sort(F.array_distinct(F.flatten(F.filter(twins, lambda t: t.isNotNull()))))
     zero = F.struct(F.lit(0).alias("n"), F.lit(-WINDOW).alias("last"))
     add = lambda done, i: F.struct((done["n"] + F.least(F.lit(WINDOW), i - done["last"])).alias("n"), i.alias("last"))
-    distinct = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(distinct, F.lit(0)).otherwise(F.aggregate(starts, zero, add, lambda done: done["n"]))
+    return F.when(F.col(places).isNull(), F.lit(0)).otherwise(F.aggregate(starts, zero, add, lambda done: done["n"]))
 
 
 def measured(docs: DataFrame) -> DataFrame:
@@ -75,7 +73,12 @@ def measured(docs: DataFrame) -> DataFrame:
     counted = (
         docs.select(F.col("doc_id"), text.alias("text"))
         .withColumn("words", F.filter(F.split("text", SPACE), lambda w: w != ""))
-        .withColumn("windows", window_hashes(F.col("words")))
+        # hashes of runs of 1, 2, 4 and 8 words; a column each, as nested calls would repeat the work
+        .withColumn("h1", F.transform("words", lambda w: F.xxhash64(w)))
+        .withColumn("h2", joined("h1", 1))
+        .withColumn("h4", joined("h2", 2))
+        .withColumn("h8", joined("h4", 4))
+        .withColumn("places", placed("h8"))
         # capitals, digits and symbols are counted in what is left without ordinary letters
         .withColumn("rare", F.regexp_replace("text", r"[a-z\x20\n.,]+", ""))
         .withColumn("lines", F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD)))
@@ -85,7 +88,7 @@ def measured(docs: DataFrame) -> DataFrame:
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("rare", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-            covered(F.col("windows")).cast("long").alias("n_repeat_words"),
+            covered("places").cast("long").alias("n_repeat_words"),
             F.size("lines").alias("n_lines"),
             F.regexp_count("text", F.lit(PLAIN_WORD)).alias("plain"),
             F.regexp_count("rare", F.lit(r"\p{Lu}")).alias("upper"),
