@@ -35,14 +35,14 @@ BANDS = 8
 CONTAINED = 0.8
 
 
-def word_pairs(text: Column) -> Column:
-    """A hash of every two neighbouring words, in order; case and punctuation don't count."""
+def with_word_pairs(texts: DataFrame, text: Column) -> DataFrame:
+    """Add ``pairs``: a hash of every two neighbouring words, in order; case and punctuation don't count."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
-    return F.filter(
-        F.zip_with(hashes, F.slice(hashes, 2, F.size(hashes)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))),
-        lambda h: h.isNotNull(),
+    hashed = texts.withColumn("_hashes", F.transform(words, lambda w: F.xxhash64(w)))
+    both = F.zip_with(
+        "_hashes", F.slice("_hashes", 2, F.size("_hashes")), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b))
     )
+    return hashed.withColumn("pairs", F.filter(both, lambda h: h.isNotNull())).drop("_hashes")
 
 
 def _order(band: int) -> int:
@@ -62,7 +62,7 @@ class Template(NamedTuple):
 
 def hashed(spark: SparkSession, templates: dict[str, str]) -> list[Template]:
     rows = spark.createDataFrame(list(templates.items()), "name string, text string")
-    return [Template(r.name, r.pairs) for r in rows.select("name", word_pairs(F.col("text")).alias("pairs")).collect()]
+    return [Template(r.name, r.pairs) for r in with_word_pairs(rows, F.col("text")).collect()]
 
 
 def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contained: float = CONTAINED) -> DataFrame:
@@ -96,7 +96,7 @@ def find_licenses(docs: DataFrame, templates: dict[str, str] = TEMPLATES, contai
         lambda i: F.exists(F.slice("pairs", i + 1, WINDOW), lambda p: p.isin(*pairs_of_all)) & retrieved(F.slice("pairs", i + 1, WINDOW)),
     )
     candidates = (
-        docs.select("doc_id", word_pairs(text).alias("pairs"), F.monotonically_increasing_id().alias("row"))
+        with_word_pairs(docs.select("doc_id", text.alias("text"), F.monotonically_increasing_id().alias("row")), F.col("text"))
         .filter(F.arrays_overlap("pairs", F.array(*map(F.lit, pairs_of_all))))
         .select("doc_id", "row", F.explode(F.transform(windows, lambda i: around(i, F.col("pairs")))).alias("at"))
     )
