@@ -25,27 +25,18 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(v)
     if not n:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
-    place = np.arange(n, dtype=np.int64)
+    # the narrowest layout for each integer; zeros fill the last word
+    widest = np.zeros(n + LAYOUTS[0][0], dtype=np.uint8)
+    for _, bits in LAYOUTS:
+        widest[:n] += v >> np.uint64(bits) != 0
     selector = np.full(n, ESCAPE, dtype=np.uint8)
+    reach = 1  # widest[i] covers so many integers from i on
     for s in range(len(LAYOUTS) - 1, -1, -1):
-        count, bits = LAYOUTS[s]
-        wide = np.flatnonzero(v >> np.uint64(bits))
-        if n - len(wide) < min(count, n):
-            continue  # so many small integers don't occur at all
-        if count == 1:
-            ok = np.ones(n, dtype=bool)
-            ok[wide] = False
-        elif len(wide):
-            # up to the next wide integer, or to the end, there must be `count` of them
-            stop = np.append(wide, n + count)[np.searchsorted(wide, place)] if len(wide) * 8 < n else None
-            if stop is None:
-                edges = np.full(n + 1, n + count, dtype=np.int64)
-                edges[wide] = wide
-                stop = np.minimum.accumulate(edges[::-1])[::-1][:n]
-            ok = stop - place >= count
-        else:
-            ok = np.ones(n, dtype=bool)
-        selector[ok] = s
+        more = LAYOUTS[s][0] - reach
+        if more:
+            widest = np.maximum(widest[:-more], widest[more:])
+            reach += more
+        selector[widest[:n] <= s] = s
     step = _COUNTS[selector].tolist()
     starts, at = [], 0
     while at < n:
