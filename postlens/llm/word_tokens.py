@@ -20,9 +20,11 @@ END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
 #: Words kept per worker (about 200 bytes each); the cache starts anew beyond it.
 MAX_CACHED_WORDS = 1_000_000
-_WORD_END = "</w>"
-_TRAILING = b".,!?;:"
-_CHUNK = 1000
+#: A word of its own that parts the words of one call; it has a single id.
+_MARK = b"\0"
+#: Special tokens start so, and only in lower case.
+_SPECIAL = b"<|"
+_CHUNK = 100
 
 
 def default_tokenizer_file() -> str:
@@ -41,55 +43,38 @@ class WordTokenizer:
 
     def __init__(self, definition: str, max_words: int = MAX_CACHED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
-        vocab = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocab.values()) + 1, dtype=bool)
-        self._ends_word[[i for piece, i in vocab.items() if piece.endswith(_WORD_END)]] = True
+        (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._max_words = max_words
         self._words: dict[bytes, bytes] = {}
-        self._stems: dict[str, bytes] = {}
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
-        split = [(t or "").encode().split() for t in texts]
-        self._learn(set(chain.from_iterable(split)).difference(self._words), split)
-        ids_of = self._words.__getitem__
-        return [b"".join(map(ids_of, words)) for words in split]
-
-    def _learn(self, new: set[bytes], split: list[list[bytes]]) -> None:
+        split = [_uncased((t or "").encode()).split() for t in texts]
+        new = set(chain.from_iterable(split)).difference(self._words)
         if len(self._words) + len(new) > self._max_words:
             self._words.clear()
-            self._stems.clear()
             new = set(chain.from_iterable(split))
-        # "word." and "Word" share the ids of "word": a letter run followed by
-        # punctuation is always cut between the two.
-        parts = []
-        for word in new:
-            stem = word.rstrip(_TRAILING)
-            text = stem.decode()
-            if text.isalpha():
-                parts.append((word, text.lower() if stem.isascii() else text, word[len(stem):].decode()))
-            else:
-                parts.append((word, word.decode(), ""))
-        self._encode_new({p for _, stem, tail in parts for p in (stem, tail)} - self._stems.keys())
-        for word, stem, tail in parts:
-            self._words[word] = self._stems[stem] + self._stems[tail]
-
-    def _encode_new(self, pieces: set[str]) -> None:
-        letters = [p for p in pieces if p.isalpha()]
-        rest = [p for p in pieces if not p.isalpha()]
-        for i in range(0, len(letters), _CHUNK):
-            chunk = letters[i : i + _CHUNK]
-            ids = np.array(self._tokenizer.encode(" ".join(chunk), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.flatnonzero(self._ends_word[ids]) + 1
-            if len(ends) != len(chunk):  # a letter that lower-cases to more than letters
-                rest += chunk
-                continue
-            data, start = ids.tobytes(), 0
-            for piece, end in zip(chunk, (4 * ends).tolist()):
-                self._stems[piece] = data[start:end]
-                start = end
-        for piece, encoding in zip(rest, self._tokenizer.encode_batch(rest, add_special_tokens=False)):
-            self._stems[piece] = np.array(encoding.ids, dtype="<u4").tobytes()
+        self._learn(list(new))
+        ids_of = self._words.__getitem__
+        return [b"".join(map(ids_of, words)) for words in split]
+
+    def _learn(self, new: list[bytes]) -> None:
+        for i in range(0, len(new), _CHUNK):
+            chunk = new[i : i + _CHUNK]
+            text = (b" " + _MARK + b" ").join(chunk).decode()
+            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+            marks = (4 * np.flatnonzero(ids == self._mark)).tolist()
+            if len(marks) == len(chunk) - 1:
+                data = ids.tobytes()
+                self._words.update(zip(chunk, map(data.__getitem__, map(slice, [0, *(m + 4 for m in marks)], [*marks, len(data)]))))
+            else:  # a word holds the mark itself
+                own = self._tokenizer.encode_batch([w.decode() for w in chunk], add_special_tokens=False)
+                self._words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(chunk, own))
+
+
+def _uncased(text: bytes) -> bytes:
+    """``text`` with A-Z as a-z, as the tokenizer reads it, so that fewer words differ."""
+    return text if _SPECIAL in text else text.lower()
 
 
 _LOADED: dict[int, WordTokenizer] = {}
