@@ -137,7 +137,7 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = stored(keyed_sets(texts, words, similarity), "shingle-sets")
     sets = described.drop("keys")
-    rows = described.select(F.explode("keys").alias("key"), "set_id")
+    rows = described.select(F.explode("keys").alias("key"), "set_id", "n_shingles")
 
     known = sets.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["set_id"])
 
@@ -156,18 +156,17 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     links = materialize(linked(tried, sets, texts, words, similarity))
     roots = components(links)
 
-    # Sets of one list that are still apart: they meet within classes of similar sizes, and sketches decide who is compared.
+    # Sets of one list that are still apart meet within bands of two neighbouring size classes, which hold all linked
+    # pairs. Only bands with several groups get sketches, and these decide who is compared.
+    size_class = F.floor(F.log("n_shingles") / log(100 / similarity) + 1e-9)
     placed = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "key", "set_id", F.coalesce("root", "set_id").alias("root")
+        "key", "set_id", F.coalesce("root", "set_id").alias("root"), F.explode(F.array(size_class - 1, size_class)).alias("band")
     )
-    apart = placed.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("key")
-    size_class = F.floor(F.log("n") / log(100 / similarity) + 1e-9)
-    left = materialize(placed.join(apart, "key").join(known, "set_id").withColumn("class", size_class))
-    near = left.withColumn("class", F.explode(F.array(F.col("class") - 1, F.col("class"), F.col("class") + 1)))
-    x, y = left.alias("x"), near.alias("y")
-    pairs = x.join(
-        y,
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.class") == F.col("y.class"))
+    apart = placed.groupBy("key", "band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
+    left = materialize(placed.join(apart.select("key", "band"), ["key", "band"]).join(known, "set_id"))
+    pairs = left.alias("x").join(
+        left.alias("y"),
+        (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
         & (F.col("x.root") < F.col("y.root")) & may_link(similarity),
     ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
     pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
