@@ -157,7 +157,7 @@ def _assembled(described: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS, seed: int = 7) -> ToxicityModel:
     """Learn from ``labelled`` (text, toxic 0 or 1); at most ``max_docs`` rows are used."""
     known = labelled.filter("toxic in (0, 1)").select(F.coalesce("text", F.lit("")).alias("text"), "toxic")
-    known = materialize(known.orderBy(F.xxhash64(F.lit(seed), "text"), "toxic").limit(max_docs).repartition(TRAINING_PARTS, "text"))
+    known = materialize(known.orderBy(F.xxhash64(F.lit(seed), "text"), "toxic").limit(max_docs).repartition(TRAINING_PARTS))
     part = F.pmod(F.xxhash64(F.lit(seed + 1), "text"), F.lit(20))
     known = known.withColumn("part", part)
     halves = [known.filter(F.col("part") % 2 == k) for k in (0, 1)]
