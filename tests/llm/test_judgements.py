@@ -67,3 +67,40 @@ def test_licenses(spark):
     found = {(r.doc_id, r.license) for r in find_licenses(docs).collect()}
     assert found == {(i, name) for i, name in enumerate(TEMPLATES)}
     assert find_licenses(docs.limit(0)).count() == 0
+
+
+def licenses_in(spark, texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in find_licenses(docs).collect():
+        found.setdefault(r.doc_id, set()).add(r.license)
+    return {text: found.get(i, set()) for i, text in enumerate(texts)}
+
+
+def test_sibling_licenses(spark):
+    work = "This work is licensed under"
+    bsd = (
+        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following "
+        "conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the "
+        "following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and "
+        "the following disclaimer in the documentation and/or other materials provided with the distribution. "
+    )
+    third = (
+        "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+        "derived from this software without specific prior written permission. "
+    )
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS AS IS"
+    expected = {
+        f"{work} the GNU General Public License, version 2": {"GPL-2.0"},
+        f"{work} the GNU General Public License, version 3": {"GPL-3.0"},
+        f"{work} the GNU Affero General Public License, version 3": {"AGPL-3.0"},
+        f"{work} the GNU Lesser General Public License, version 2.1": {"LGPL-2.1"},
+        f"{work} a Creative Commons Attribution 4.0 International License": {"CC-BY-4.0"},
+        f"{work} a Creative Comons Attribution 4.0 International License": {"CC-BY-4.0"},
+        f"{work} a Creative Commons Attribution-NonCommercial 4.0 International License": {"CC-BY-NC-4.0"},
+        f"{work} a Creative Commons Attribution-ShareAlike 4.0 International License": {"CC-BY-SA-4.0"},
+        f"{work} a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License": {"CC-BY-NC-ND-4.0"},
+        bsd + end: {"BSD-2-Clause"},
+        bsd + third + end: {"BSD-3-Clause"},
+    }
+    assert licenses_in(spark, expected) == expected
