@@ -25,16 +25,24 @@ from ..session import table_path
 
 #: Passages of license texts by SPDX identifier; BSD stands for the opening that all BSD licenses share.
 TEMPLATES = {
+    "0BSD": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted. THE SOFTWARE IS PROVIDED AS IS",
     "BSD": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "BSD-2-Clause": "in the documentation and/or other materials provided with the distribution. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS",
     "BSD-3-Clause": "with the distribution. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "BSD-4-Clause": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "ISC": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice",
     "MIT": "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
+    "MIT-0": "and to permit persons to whom the Software is furnished to do so. THE SOFTWARE IS PROVIDED AS IS, WITHOUT WARRANTY OF ANY KIND",
+    "Unlicense": "This is free and unencumbered software released into the public domain",
+    "Zlib": "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely",
 }
 #: Word pairs of which a passage must hold one, as sibling licenses share the rest.
 TELLING = {
+    "0BSD": ("granted the",),
     "BSD-2-Clause": ("distribution this",),
     "BSD-3-Clause": ("distribution neither", "3 neither", "iii neither", "c neither"),
+    "ISC": ("granted provided",),
+    "MIT-0": ("so the",),
 }
 
 LICENSE = "licen[cs]e"
@@ -61,6 +69,20 @@ NAMED = [
     Named(rf"(?:mit|expat)(?: x11| 0| no attribution)? {LICENSE}d?|(?=mit ){AFTER}mit(?: 0)?(?= )", "MIT"),
     Named(rf"(?:(?:[0234]|zero|two|three|four) clause|new|modified|revised|simplified|original) bsd(?= )|bsd (?:[0234]|zero|two|three|four) clause|bsd {LICENSE}d?|(?=0?bsd ){AFTER}0?bsd(?= )", "BSD"),
     Named(rf"(?:mozilla public {LICENSE}|mpl(?= )){VERSION}?", "MPL"),
+    Named(rf"(?:eclipse public {LICENSE}|epl(?= )){VERSION}?", "EPL"),
+    Named(rf"(?:european union public {LICENSE}|eupl(?= )){VERSION}?", "EUPL"),
+    Named(rf"(?:common development and distribution {LICENSE}|cddl(?= ))(?: cddl)?{VERSION}?", "CDDL"),
+    Named(rf"(?:gnu free documentation {LICENSE}|gfdl(?= )){VERSION}?", "GFDL"),
+    Named(rf"(?:(?:sil )?open font {LICENSE}|ofl(?= )){VERSION}?", "OFL"),
+    Named(rf"(?:boost software {LICENSE}|bsl(?= 1\.0 )){VERSION}?", "BSL"),
+    Named(rf"artistic {LICENSE}{VERSION}?|(?=artistic ){AFTER}artistic{VERSION}", "Artistic"),
+    Named(rf"(?:open database {LICENSE}|odbl(?= ))(?: odbl)?{VERSION}?", "ODbL"),
+    Named(rf"(?:open data commons attribution {LICENSE}|odc by(?= )){VERSION}?", "ODC-By"),
+    Named(rf"open government {LICENSE}{VERSION}?|ogl uk{VERSION}?", "OGL-UK"),
+    Named(rf"isc {LICENSE}d?|(?=isc ){AFTER}isc(?= )", "ISC"),
+    Named(rf"zlib {LICENSE}d?|(?=zlib ){AFTER}zlib(?= )", "Zlib"),
+    Named(rf"the unlicense(?= )|(?=unlicense ){AFTER}unlicense(?= )", "Unlicense"),
+    Named(r"wtfpl(?= )", "WTFPL"),
 ]
 ANY_NAME = r"(?<= )(?:version \d(?:\.\d)? of the )?(?:" + "|".join(n.pattern for n in NAMED) + ")"
 #: Words of licensing before a name, and those that follow the title of a license text.

@@ -104,3 +104,35 @@ def test_sibling_licenses(spark):
         bsd + third + end: {"BSD-3-Clause"},
     }
     assert licenses_in(spark, expected) == expected
+
+
+def test_license_wordings(spark):
+    expected = {
+        "Licensed under the MIT License": {"MIT"},
+        "Released under the MIT License.": {"MIT"},
+        "Licensed under CC BY 4.0": {"CC-BY-4.0"},
+        "Pictures are available under CC BY-SA 3.0 unless noted": {"CC-BY-SA-3.0"},
+        "Licensed under CC BY-NC 4.0": {"CC-BY-NC-4.0"},
+        "// SPDX-License-Identifier: MIT": {"MIT"},
+        "# SPDX-License-Identifier: (GPL-2.0-only OR BSD-3-Clause)": {"GPL-2.0", "BSD-3-Clause"},
+        "Licensed under the GNU GPL v3": {"GPL-3.0"},
+        "released under GPLv2 or later": {"GPL-2.0"},
+        "Dual-licensed under Apache-2.0 or MIT": {"Apache-2.0", "MIT"},
+        "Licensed under the Apache License, Version 2.0 (the License)": {"Apache-2.0"},
+        "https://creativecommons.org/licenses/by-nc-sa/4.0/": {"CC-BY-NC-SA-4.0"},
+        "subject to the terms of the Mozilla Public License, v. 2.0.": {"MPL-2.0"},
+        "you can redistribute it under the terms of the GNU General Public License as published by the Free Software Foundation, "
+        "either version 3 of the License, or any later version. See the GNU General Public License for more details.": {"GPL-3.0"},
+        "under the terms of version 2 of the GNU General Public License": {"GPL-2.0"},
+        "MIT License\n\nCopyright (c) 2020": {"MIT"},
+        "distributed under the GNU General Public License": {"GPL"},
+        "This crate is BSD licensed": {"BSD"},
+        "Researchers from Harvard and MIT met under the old bridge": set(),
+        "Er kam mit dem Apache 2 Stunden zu spät": set(),
+    }
+    assert licenses_in(spark, expected) == expected
+
+
+def test_license_place(spark):
+    docs = spark.createDataFrame([(1, "one v1.2 three. Licensed under the MIT License")], "doc_id long, text string")
+    assert [(r.license, r.word, r.containment) for r in find_licenses(docs).collect()] == [("MIT", 7, 1.0)]
