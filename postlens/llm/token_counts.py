@@ -3,7 +3,8 @@
 The best split of a word into pieces has the highest sum of the pieces' log
 probabilities. Its forward scores depend only on prefixes, so the distinct words of a
 batch form a trie and each shared prefix is scored once, a whole level of the trie at
-a time. The node where a word ends holds the word's token count.
+a time. The node where a word ends holds the word's token count. Long words share
+little and are scored one after the other, in stretches.
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ from ..session import table_path
 
 PIECE_FILE = "piece_bpe_32k.model"
 WORD_START = "▁"
-#: Words are cut into stretches of so many characters.
+#: Characters of the longest words that go into the trie.
 LONGEST = 64
+#: Characters of longer words that are looked up at a time.
+STRETCH = 1 << 16
+#: Rows whose words are held, and words that form a trie, at a time.
+ROWS, WORDS = 2000, 1 << 15
 #: Words whose counts a task remembers.
 MAX_KNOWN = 1_000_000
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -110,12 +115,56 @@ def count_tokens(words: Sequence[str], pieces: Pieces) -> np.ndarray:
     return tokens[rows, lengths]
 
 
+def count_long_tokens(words: Sequence[str], pieces: Pieces) -> list[int]:
+    """Like count_tokens, for words of any length and in any order.
+
+    The words are read as one stream. From one stretch to the next, the scores of the
+    last places are kept from which a piece can reach on, so the split is the best of the
+    whole word.
+    """
+    longest = len(pieces.hashes) - 1
+    stream, lengths = "".join(words), iter([*map(len, words), 0])
+    best, tokens, out = [0.0], [0], []
+    length, passed = next(lengths), 0
+    for begin in range(0, len(stream), STRETCH):
+        kept = len(best) - 1
+        chars = np.frombuffer(stream[begin - kept : begin + STRETCH].encode("utf-32-le"), np.uint32)
+        hashes, found = np.zeros(len(chars) + 1, np.uint64), []
+        for k in range(1, min(longest, len(chars)) + 1):
+            hashes = hashes[: len(chars) - k + 1] * _BASE + chars[k - 1 :].astype(np.uint64) + np.uint64(1)
+            known = pieces.hashes[k]
+            if len(known):
+                at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+                starts = np.flatnonzero((known[at] == hashes) & (np.arange(len(hashes)) + k > kept))
+                found.append((starts + k, np.full(len(starts), k), pieces.scores[k][at[starts]]))
+        ends, sizes, scores = (np.concatenate(c) for c in zip(*found)) if found else (np.empty(0, int),) * 3
+        order = np.lexsort((sizes, ends))
+        firsts = np.searchsorted(ends[order], np.arange(kept + 1, len(chars) + 2)).tolist()
+        sizes, scores = sizes[order].tolist(), scores[order].tolist()
+        bytes_ = (1 + (chars > 0x7F) + (chars > 0x7FF) + (chars > 0xFFFF)).tolist()
+        for end in range(kept + 1, len(chars) + 1):
+            passed += 1
+            score, count = best[end - 1] + bytes_[end - 1] * pieces.per_byte, tokens[end - 1] + bytes_[end - 1]
+            for i in range(firsts[end - kept - 1], firsts[end - kept]):
+                k = sizes[i]
+                # longer pieces would start in the word before
+                if k > passed:
+                    break
+                new = best[end - k] + scores[i]
+                if new >= score:
+                    score, count = new, tokens[end - k] + 1
+            if passed == length:
+                out.append(count)
+                score, count, length, passed = 0.0, 0, next(lengths), 0
+            best.append(score)
+            tokens.append(count)
+        best, tokens = best[-longest:], tokens[-longest:]
+    return out
+
+
 def words_of(text: str) -> list[str]:
-    """White-space separated words with their start mark, in stretches of at most LONGEST characters."""
-    words = [WORD_START + w for w in text.split()]
-    if max(map(len, words), default=0) <= LONGEST:
-        return words
-    return [w[i : i + LONGEST] for w in words for i in range(0, len(w), LONGEST)]
+    """White-space separated words with their start mark."""
+    return [WORD_START + w for w in text.split()]
 
 
 def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
@@ -129,18 +178,26 @@ def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: dict[str, int] = {}
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             split = [words_of(t or "") for t in batch.column(1).to_pylist()]
             new = set(chain.from_iterable(split)).difference(known)
             if len(known) + len(new) > MAX_KNOWN:
                 known, new = {}, set(chain.from_iterable(split))
+            longer: list[str] = []
             if new:
-                ordered = sorted(new)
-                known.update(zip(ordered, count_tokens(ordered, shipped.value).tolist()))
+                longer = [w for w in new if len(w) > LONGEST]
+                ordered = sorted(new.difference(longer))
+                for i in range(0, len(ordered), WORDS):
+                    some = ordered[i : i + WORDS]
+                    known.update(zip(some, count_tokens(some, shipped.value).tolist()))
+                known.update(zip(longer, count_long_tokens(longer, shipped.value)))
             columns = [
                 batch.column(0), pa.array([len(w) for w in split], pa.int64()),
                 pa.array([sum(map(known.__getitem__, w)) for w in split], pa.int64()),
             ]
+            # long words take much memory and seldom return
+            for word in longer:
+                del known[word]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_words", "n_tokens"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
