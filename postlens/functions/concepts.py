@@ -77,9 +77,9 @@ def concept_sense(uri: Column) -> Column:
 def parsed_weight(meta: Column) -> Column:
     """The top-level numeric ``weight`` of the meta JSON, or null when absent or invalid."""
     # Invalid JSON gives a null struct, a quoted or boolean weight a null field. The
-    # parser takes "NaN" and "Infinity" for numbers and stops after the first object.
-    weight = F.from_json(meta, "weight double").getField("weight")
-    return F.when(meta.rlike(r"\}\s*$") & (F.abs(weight) < float("inf")) & ~F.isnan(weight), weight)
+    # parser stops after the first object. It is named once, so the text is parsed once.
+    weight = F.from_json(meta, "weight double", {"allowNonNumericNumbers": "false"}).getField("weight")
+    return F.when(meta.rlike(r"\}\s*$"), weight)
 
 
 def edge_weight(meta: Column) -> Column:

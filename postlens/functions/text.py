@@ -183,8 +183,3 @@ def positional_similarity(a: Column, b: Column) -> Column:
     return F.when(F.greatest(la, lb) == 0, F.lit(1.0)).otherwise(
         equal.cast("double") / F.greatest(la, lb).cast("double")
     )
-
-
-def token_stats(tokens: Column, tokenized: Column) -> tuple[Column, Column]:
-    """(number of tokens, characters of the tokenized text; 0 when null)."""
-    return F.size(tokens), F.coalesce(F.char_length(tokenized), F.lit(0))

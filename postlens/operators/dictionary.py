@@ -48,13 +48,14 @@ def filter_seed_stopwords(seeds: DataFrame, words: DataFrame) -> DataFrame:
     keyed = seeds.withColumn("_row", F.monotonically_increasing_id())
     carry = [c for c in SEED_COLUMNS if c in keyed.columns]
     kept = remove_stopwords(keyed, "_row", "term_tokens", words, carry=carry)
-    tokenized = F.array_join(F.col("term_tokens"), " ")
+    # A null term stays null, so it has no concept key either.
+    tokenized = F.when(F.col("term").isNotNull(), F.array_join(F.col("term_tokens"), " "))
     return kept.select(
         *carry,
         tokenized.alias("term_tokenized"),
         F.col("term_tokens"),
         F.size("term_tokens").alias("term_tokens_num"),
-        F.char_length(tokenized).alias("term_tokenized_length"),
+        F.coalesce(F.char_length(tokenized), F.lit(0)).alias("term_tokenized_length"),
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from ..functions.text import fold, noise_filtered_tokens, shingles, split_tokens
 from ..session import DEFAULT_BROADCAST_MAX_ROWS, bounded_broadcast
 
+
 def stopword_set(stopwords: DataFrame) -> DataFrame:
     """One row per cleaned stopword (trimmed, lower-cased, non-empty) with its sorted languages.
 
@@ -83,14 +84,3 @@ def clean_post_tokens(
 def with_shingles(df: DataFrame, tokens_col: str = "tokens", max_n: int = 2, out_col: str = "tokens") -> DataFrame:
     """Append 2..``max_n``-grams to the tokens so multi-word terms can match."""
     return df.withColumn(out_col, shingles(F.col(tokens_col), max_n))
-
-
-def token_columns(tokens: Column, tokenized: Column, prefix: str = "") -> list[Column]:
-    """tokens, tokenized text and their statistics under the given column prefix."""
-    return [
-        tokens.alias(f"{prefix}tokens"),
-        tokenized.alias(f"{prefix}tokenized"),
-        F.size(tokens).alias(f"{prefix}tokens_num"),
-        F.coalesce(F.char_length(tokenized), F.lit(0)).alias(f"{prefix}tokenized_length"),
-    ]
-

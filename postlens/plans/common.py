@@ -17,7 +17,8 @@ from ..operators.matching import post_classes, term_hits, vocabulary
 from ..operators.stemming import stem_tokens
 from ..operators.tokens import clean_post_tokens, stopword_set, with_shingles
 from ..sources.tables import read_edges, read_seeds, read_stopwords, read_tweets
-from ..session import materialize
+from ..session import stored
+from ..settings import DEFAULT, Labelling
 from ..sources.tweets import distinct_posts, tweets_to_posts
 
 
@@ -35,32 +36,31 @@ def stopwords(spark: SparkSession, base: str) -> DataFrame:
     return stopword_set(read_stopwords(spark, base))
 
 
-def clean_tokens(spark: SparkSession, base: str, carry: Sequence[str] = (), stem: bool = False) -> DataFrame:
+def clean_tokens(
+    spark: SparkSession,
+    base: str,
+    carry: Sequence[str] = (),
+    stem: bool = False,
+    table: str = "tweets",
+    word_length: int = DEFAULT.word_length,
+    words: DataFrame | None = None,
+) -> DataFrame:
     """(id, carry..., tokens): folded, split, noise- and stopword-filtered tokens per post.
 
-    With ``stem`` the tokens are then stemmed by the post's language.
+    ``words`` is an own stopword set (column ``word``) in place of the stopword
+    table's. With ``stem`` the tokens are then stemmed by the post's language.
     """
-    if not stem:
-        return clean_post_tokens(unique_posts(spark, base), stopwords(spark, base), carry=carry)
-    inner = list(carry) if "language" in carry else [*carry, "language"]
-    toks = clean_post_tokens(unique_posts(spark, base), stopwords(spark, base), carry=inner)
-    toks = toks.withColumn("tokens", stem_tokens(F.col("tokens"), F.col("language")))
+    words = stopwords(spark, base) if words is None else words
+    inner = [*carry, *(["language"] if stem and "language" not in carry else [])]
+    toks = clean_post_tokens(unique_posts(spark, base, table), words, carry=inner, min_length=word_length)
+    if stem:
+        toks = toks.withColumn("tokens", stem_tokens(F.col("tokens"), F.col("language")))
     return toks.select("id", *carry, "tokens")
 
 
-def shingled_tokens(
-    spark: SparkSession,
-    base: str,
-    carry: Sequence[str] = (),
-    max_n: int = 2,
-    keep_unigrams: bool = False,
-    stem: bool = False,
-) -> DataFrame:
-    """Cleaned tokens followed by their 2..max_n-grams (``unigrams`` keeps the cleaned tokens too)."""
-    toks = clean_tokens(spark, base, carry, stem=stem)
-    if keep_unigrams:
-        toks = toks.withColumn("unigrams", F.col("tokens"))
-    return with_shingles(toks, max_n=max_n)
+def shingled_tokens(spark: SparkSession, base: str, carry: Sequence[str] = (), max_n: int = 2) -> DataFrame:
+    """Cleaned tokens followed by their 2..max_n-grams."""
+    return with_shingles(clean_tokens(spark, base, carry), max_n=max_n)
 
 
 def dictionary(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
@@ -70,45 +70,60 @@ def dictionary(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
     )
 
 
-def dictionary_rows(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
-    """The same dictionary as distinct (class, term) rows, the form matching consumes."""
-    terms = expanded_terms(read_seeds(spark, base), stopwords(spark, base), read_edges(spark, base), stem=stem)
-    return usable_terms(terms)
+def dictionary_rows(
+    spark: SparkSession, base: str, stem: bool = False, settings: Labelling = DEFAULT, seeds: DataFrame | None = None
+) -> DataFrame:
+    """The same dictionary as distinct (class, term) rows, the form matching consumes.
 
+    ``seeds`` replaces the seed table, for instance by some of its rows.
+    """
+    seeds = read_seeds(spark, base) if seeds is None else seeds
+    grown = (settings.languages, settings.relationships, settings.min_weight)
+    return usable_terms(expanded_terms(seeds, stopwords(spark, base), read_edges(spark, base), *grown, stem=stem))
 
-def hits_for(tokens_df: DataFrame, compiled: DataFrame) -> DataFrame:
+
+def hits_for(tokens_df: DataFrame, compiled: DataFrame, settings: Labelling = DEFAULT) -> DataFrame:
     """Exact and approximate hits of the tokens' vocabulary against the compiled dictionary."""
     terms = compiled if "term" in compiled.columns else dictionary_terms(compiled)
-    return term_hits(vocabulary(tokens_df), terms)
+    return term_hits(vocabulary(tokens_df), terms, settings.similarity, settings.min_length)
+
+
+def stored_tokens(spark: SparkSession, base: str, carry: Sequence[str] = (), **how) -> DataFrame:
+    """(id, carry..., unigrams, tokens) per distinct post: ``clean_tokens``, and those with their bigrams.
+
+    Every labelling reads the tokens at least twice, for the vocabulary and for the
+    posts' labels. The cleaned tokens are written once, so the deduplication and the
+    token chain run once; bigrams are built on reading.
+    """
+    toks = stored(clean_tokens(spark, base, carry, **how), "post_tokens")
+    return with_shingles(toks.withColumn("unigrams", F.col("tokens")))
 
 
 def label_parts(
-    spark: SparkSession, base: str, carry: Sequence[str] = (), keep_unigrams: bool = False, stem: bool = False
+    spark: SparkSession, base: str, carry: Sequence[str] = (), stem: bool = False, settings: Labelling = DEFAULT,
+    named: bool = False,
 ) -> tuple[DataFrame, DataFrame]:
     """(tokens per distinct post, materialised term hits), the two inputs of every labelling step.
 
-    With ``stem`` both the post tokens and the dictionary terms are stemmed by language.
+    With ``stem`` both the post tokens and the dictionary terms are stemmed by
+    language. With ``named`` dictionary rows without a class are left out.
     """
-    # The tokens are read twice (vocabulary, then per-post labels); writing them
-    # once to the checkpoint folder runs the deduplication and token chain once.
-    toks = materialize(shingled_tokens(spark, base, carry, keep_unigrams=keep_unigrams, stem=stem))
-    return toks, hits_for(toks, dictionary_rows(spark, base, stem=stem))
+    toks = stored_tokens(spark, base, carry, stem=stem, word_length=settings.word_length)
+    terms = dictionary_rows(spark, base, stem, settings)
+    return toks, hits_for(toks, terms.where("class is not null") if named else terms, settings)
 
 
-def labelled(
-    spark: SparkSession, base: str, carry: Sequence[str] = (), keep_unigrams: bool = False, stem: bool = False
-) -> DataFrame:
-    """(id, carry..., tokens, classes) for every distinct post."""
-    toks, hits = label_parts(spark, base, carry, keep_unigrams, stem=stem)
+def labelled(spark: SparkSession, base: str, carry: Sequence[str] = (), **how) -> DataFrame:
+    """(id, carry..., unigrams, tokens, classes) for every distinct post; ``how`` as in ``label_parts``."""
+    toks, hits = label_parts(spark, base, carry, **how)
     return toks.join(post_classes(toks, hits), "id")
 
 
-def post_labels(spark: SparkSession, base: str, stem: bool = False) -> DataFrame:
-    """(id, classes) for every distinct post, without its tokens."""
-    return post_classes(*label_parts(spark, base, stem=stem))
+def post_labels(spark: SparkSession, base: str, **how) -> DataFrame:
+    """(id, classes) for every distinct post, without its tokens; ``how`` as in ``label_parts``."""
+    return post_classes(*label_parts(spark, base, **how))
 
 
-def post_class_rows(spark: SparkSession, base: str, carry: Sequence[str] = ()) -> DataFrame:
+def post_class_rows(spark: SparkSession, base: str, carry: Sequence[str] = (), **how) -> DataFrame:
     """(id, carry..., class): one row per post and label ('none' when unmatched)."""
-    lab = labelled(spark, base, carry)
-    return lab.select("id", *carry, F.explode("classes").alias("class"))
+    return labelled(spark, base, carry, **how).select("id", *carry, F.explode("classes").alias("class"))

@@ -186,7 +186,7 @@ def ordered_slice(df: DataFrame, order: list, skip: int = 0, limit: int = 0) ->
     cond = pos >= skip
     if limit > 0:
         cond = cond & (pos < skip + limit)
-    return rows.where(cond).drop("_pid", "_mid", "_first", "_before")
+    return rows.where(cond).drop("_pid", "_mid", "_first", "_before").orderBy(*order)
 
 
 def tweets_scan_query_limit_skip(

@@ -7,7 +7,6 @@ read the same way everywhere and Spark can prune columns at the scan.
 from pyspark.sql.types import (
     ArrayType,
     DoubleType,
-    IntegerType,
     LongType,
     StringType,
     StructField,
@@ -74,17 +73,6 @@ SEED_SCHEMA = StructType(
     ]
 )
 
-# Seed rows with their token columns.
-DICTIONARY_SCHEMA = StructType(
-    SEED_SCHEMA.fields
-    + [
-        StructField("term_tokenized", StringType()),
-        StructField("term_tokens", ArrayType(StringType())),
-        StructField("term_tokens_num", IntegerType()),
-        StructField("term_tokenized_length", IntegerType()),
-    ]
-)
-
 # Concept-graph assertions, one line per edge.
 EDGE_SCHEMA = StructType(
     [
