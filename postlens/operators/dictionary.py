@@ -127,12 +127,17 @@ def expansion_counts(cleaned_seeds: DataFrame, related: DataFrame) -> DataFrame:
     return joined.select("class", "term", "key", F.coalesce(F.col("num"), F.lit(0)).cast("bigint").alias("num"))
 
 
-def expanded_union(cleaned_seeds: DataFrame, related: DataFrame, with_language: bool = False) -> DataFrame:
+def expanded_union(
+    cleaned_seeds: DataFrame, related: DataFrame, with_language: bool = False, with_weight: bool = False
+) -> DataFrame:
     """Cleaned seeds (hop 0, tokens re-split) together with related rows (folded end names).
 
-    ``with_language`` keeps each row's language (the seed's, or the end concept's).
+    ``with_language`` keeps each row's language (the seed's, or the end concept's),
+    ``with_weight`` the weight of the edge that led to it, infinite for seeds.
     """
-    lang = ["language"] if with_language else []
+    lang = ["language"] * with_language + ["weight"] * with_weight
+    if with_weight:
+        cleaned_seeds = cleaned_seeds.withColumn("weight", F.lit(float("inf")))
     seeds = cleaned_seeds.select(
         "class",
         "term",
@@ -217,6 +222,18 @@ def expanded_terms(
     return stem_terms(union) if stem else union
 
 
+def weighted_terms(
+    seeds: DataFrame, words: DataFrame, edges: DataFrame, languages: Sequence[str], relationships: Sequence[str],
+    min_weight: float | None,
+) -> DataFrame:
+    """(class, term, weight): the dictionary with the largest ``min_weight`` at which each term is still in it."""
+    cleaned = clean_seeds(seeds.where(F.col("term").isNotNull()), words)
+    related = expand_one_hop(cleaned, filter_edges(edges, languages, relationships, min_weight))
+    union = expanded_union(cleaned, related, with_weight=True)
+    usable = union.where((F.char_length("term_tokenized") > 0) & (F.size("term_tokens") <= 2))
+    return usable.groupBy("class", F.col("term_tokenized").alias("term")).agg(F.max("weight").alias("weight"))
+
+
 def dictionary_terms(compiled: DataFrame) -> DataFrame:
     """(class, term) rows of a compiled dictionary."""
     return compiled.select("class", F.explode("terms").alias("term"))

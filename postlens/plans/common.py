@@ -44,15 +44,18 @@ def clean_tokens(
     table: str = "tweets",
     word_length: int = DEFAULT.word_length,
     words: DataFrame | None = None,
+    of: DataFrame | None = None,
 ) -> DataFrame:
     """(id, carry..., tokens): folded, split, noise- and stopword-filtered tokens per post.
 
     ``words`` is an own stopword set (column ``word``) in place of the stopword
-    table's. With ``stem`` the tokens are then stemmed by the post's language.
+    table's; ``of`` has own posts, one row per id, in place of all in ``table``. With
+    ``stem`` the tokens are then stemmed by the post's language.
     """
     words = stopwords(spark, base) if words is None else words
     inner = [*carry, *(["language"] if stem and "language" not in carry else [])]
-    toks = clean_post_tokens(unique_posts(spark, base, table), words, carry=inner, min_length=word_length)
+    of = unique_posts(spark, base, table) if of is None else of
+    toks = clean_post_tokens(of, words, carry=inner, min_length=word_length)
     if stem:
         toks = toks.withColumn("tokens", stem_tokens(F.col("tokens"), F.col("language")))
     return toks.select("id", *carry, "tokens")
@@ -101,14 +104,15 @@ def stored_tokens(spark: SparkSession, base: str, carry: Sequence[str] = (), **h
 
 def label_parts(
     spark: SparkSession, base: str, carry: Sequence[str] = (), stem: bool = False, settings: Labelling = DEFAULT,
-    named: bool = False,
+    named: bool = False, of: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """(tokens per distinct post, materialised term hits), the two inputs of every labelling step.
 
     With ``stem`` both the post tokens and the dictionary terms are stemmed by
-    language. With ``named`` dictionary rows without a class are left out.
+    language. With ``named`` dictionary rows without a class are left out. ``of`` has
+    own posts, one row per id.
     """
-    toks = stored_tokens(spark, base, carry, stem=stem, word_length=settings.word_length)
+    toks = stored_tokens(spark, base, carry, stem=stem, word_length=settings.word_length, of=of)
     terms = dictionary_rows(spark, base, stem, settings)
     return toks, hits_for(toks, terms.where("class is not null") if named else terms, settings)
 

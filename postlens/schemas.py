@@ -92,7 +92,25 @@ STOPWORD_SCHEMA = StructType(
     ]
 )
 
+# Timed captures of posts by either collection.
+CAPTURE_SCHEMA = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("captured_ms", LongType()),
+        StructField("collection", StringType()),
+        StructField("user_name", StringType()),
+        StructField("text", StringType()),
+        StructField("place_id", StringType()),
+        StructField("place_full_name", StringType()),
+    ]
+)
+
+# Classes that readers gave to some posts, one row per post and class.
+CURATED_SCHEMA = StructType([StructField("id", LongType()), StructField("class", StringType())])
+
 TABLE_SCHEMAS = {
+    "post_captures": CAPTURE_SCHEMA,
+    "curated_labels": CURATED_SCHEMA,
     "tweets": TWEET_SCHEMA,
     "tweet_recrawl": TWEET_SCHEMA,
     "seed_terms": SEED_SCHEMA,

@@ -1,14 +1,17 @@
 """Readers of the input tables, each with its declared schema.
 
 Parquet tables are read with the declared schema so the scan prunes unused
-columns and pushes filters down. CSV / TSV / JSON-lines readers cover the
-curated file formats (seed CSV with header, header-less tab-separated edge list,
-stopword CSVs, tweet JSON lines).
+columns and pushes filters down. The raw files that a study starts with have a reader
+and a writer each: seed CSV with header, header-less tab-separated edge list, stopword
+CSVs, and nested posts as JSON lines. What one writes the other gives back unchanged.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..schemas import EDGE_SCHEMA, SEED_SCHEMA, TABLE_SCHEMAS, TWEET_SCHEMA
@@ -38,42 +41,104 @@ def read_stopwords(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "stopwords")
 
 
+#: CSV that keeps every value: null is empty, empty text is quoted, and blanks, quotes
+#: and line breaks inside values stay.
+_EXACT_CSV = {
+    "escape": '"', "multiLine": True, "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Seed dictionary CSV with a header; malformed fields become null."""
-    return spark.read.csv(path, header=True, mode="PERMISSIVE", schema=SEED_SCHEMA)
+    return spark.read.schema(SEED_SCHEMA).csv(path, header=True, **_EXACT_CSV)
 
 
-def read_edge_tsv(spark: SparkSession, path: str, repartition: int | None = None) -> DataFrame:
+def write_seed_csv(seeds: DataFrame, path: str) -> None:
+    """The format that ``read_seed_csv`` reads."""
+    seeds.select(SEED_SCHEMA.names).write.options(**_EXACT_CSV).csv(path, header=True)
+
+
+def read_edge_tsv(spark: SparkSession, path: str, quoted: bool = False, repartition: int | None = None) -> DataFrame:
     """Header-less tab-separated edge list (plain or gzip).
 
-    Quoting is off, so the JSON ``meta`` column keeps its quotes. A gzip file is
-    read by one task; ``repartition`` spreads the lines right after the scan.
+    As published, lines aren't quoted, and the JSON ``meta`` column has quotes of its
+    own. ``quoted`` reads the lines of ``write_edge_tsv``. A gzip file is read by one
+    task; ``repartition`` spreads the lines right after the scan.
     """
-    df = spark.read.csv(
-        path, sep="\t", header=False, quote="", escape="", mode="PERMISSIVE", schema=EDGE_SCHEMA
-    )
+    how = _EXACT_CSV if quoted else {"quote": "", "escape": "", "mode": "PERMISSIVE"}
+    df = spark.read.schema(EDGE_SCHEMA).csv(path, sep="\t", header=False, **how)
     return df.repartition(repartition) if repartition else df
 
 
+def write_edge_tsv(edges: DataFrame, path: str) -> None:
+    """Gzip-compressed tab-separated lines that keep null apart from empty text."""
+    edges.select(EDGE_SCHEMA.names).write.options(**_EXACT_CSV).csv(path, sep="\t", header=False, compression="gzip")
+
+
 def read_stopword_csv(spark: SparkSession, path: str, language: str) -> DataFrame:
     """One header-less one-column stopword list of a language."""
-    words = spark.read.csv(path, header=False, schema="term string")
+    words = spark.read.schema("term string").csv(path, header=False, **_EXACT_CSV)
     return words.select(F.lit(language).alias("language"), "term")
 
 
+def write_stopword_csv(words: DataFrame, path: str) -> None:
+    """One stopword list: a word a line, without a header."""
+    words.select("term").write.options(**_EXACT_CSV).csv(path, header=False)
+
+
+#: A post as the collector's interface gives it; keys without a value are absent.
+NESTED_TWEET = """
+    id long, id_str string, timestamp_ms string, text string, lang string,
+    user struct<id: long, id_str: string, name: string, screen_name: string>,
+    coordinates struct<type: string, coordinates: array<double>>,
+    place struct<id: string, full_name: string, url: string, place_type: string, country_code: string,
+        bounding_box: struct<type: string, coordinates: array<array<array<double>>>>>
+"""
+
+
+def flat_tweets(nested: DataFrame) -> DataFrame:
+    """Nested post records as rows of the tweet table."""
+    from_path = {
+        "user_id": "user.id", "user_id_str": "user.id_str", "user_name": "user.name", "user_screen_name": "user.screen_name",
+        "coordinates_type": "coordinates.type", "coordinates": "coordinates.coordinates",
+        "place_id": "place.id", "place_full_name": "place.full_name", "place_url": "place.url",
+        "place_type": "place.place_type", "place_country_code": "place.country_code",
+        "place_bbox_type": "place.bounding_box.type",
+    }
+    # The box is one ring of [lon, lat] pairs.
+    ring = F.flatten(F.get("place.bounding_box.coordinates", 0))
+    return nested.select(
+        *[ring.alias(c) if c == "place_bbox" else F.col(from_path.get(c, c)).alias(c) for c in TWEET_SCHEMA.names]
+    )
+
+
+def nested_tweets(tweets: DataFrame) -> DataFrame:
+    """Rows of the tweet table as nested records; a part without any value is null."""
+
+    def part(**fields) -> Column:
+        columns = {n: F.col(c) if isinstance(c, str) else c for n, c in fields.items()}
+        some = reduce(or_, [c.isNotNull() for c in columns.values()])
+        return F.when(some, F.struct(*[c.alias(n) for n, c in columns.items()]))
+
+    size = F.size("place_bbox")
+    pairs = F.transform(F.sequence(F.lit(1), F.greatest(size, F.lit(1)), F.lit(2)), lambda i: F.slice("place_bbox", i, 2))
+    ring = F.when(F.col("place_bbox").isNotNull(), F.array(F.when(size > 0, pairs).otherwise(F.array().cast("array<array<double>>"))))
+    return tweets.select(
+        "id", "id_str", "timestamp_ms", "text", "lang",
+        part(id="user_id", id_str="user_id_str", name="user_name", screen_name="user_screen_name").alias("user"),
+        part(type="coordinates_type", coordinates="coordinates").alias("coordinates"),
+        part(
+            id="place_id", full_name="place_full_name", url="place_url", place_type="place_type",
+            country_code="place_country_code", bounding_box=part(type="place_bbox_type", coordinates=ring),
+        ).alias("place"),
+    )
+
+
 def read_tweet_json(spark: SparkSession, path: str) -> DataFrame:
-    """Flat tweet records as JSON lines, with the declared tweet schema."""
-    return spark.read.schema(TWEET_SCHEMA).json(path)
-
-
-__all__ = [
-    "read_table",
-    "read_tweets",
-    "read_seeds",
-    "read_edges",
-    "read_stopwords",
-    "read_seed_csv",
-    "read_edge_tsv",
-    "read_stopword_csv",
-    "read_tweet_json",
-]
+    """Nested post records, one JSON document a line, as rows of the tweet table; malformed fields become null."""
+    return flat_tweets(spark.read.schema(NESTED_TWEET).json(path))
+
+
+def write_tweet_json(tweets: DataFrame, path: str) -> None:
+    """The format that ``read_tweet_json`` reads."""
+    nested_tweets(tweets).write.json(path)

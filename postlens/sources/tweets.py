@@ -81,3 +81,12 @@ def distinct_posts(posts: DataFrame, key: str = "id") -> DataFrame:
     hash-partitioned by ``key``, which later per-post aggregations reuse.
     """
     return posts.dropDuplicates([key])
+
+
+def merged_posts(posts: DataFrame, *columns: str) -> DataFrame:
+    """(id, columns...) per post id: each column's smallest value other than null over the post's captures.
+
+    Unlike ``distinct_posts`` the result doesn't depend on the order of rows when
+    captures of a post differ.
+    """
+    return posts.groupBy("id").agg(*[F.min(c).alias(c) for c in columns])
