@@ -13,6 +13,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..schemas import EDGE_SCHEMA, SEED_SCHEMA, TABLE_SCHEMAS, TWEET_SCHEMA
 from ..session import table_path
@@ -44,13 +45,21 @@ def read_stopwords(spark: SparkSession, base: str) -> DataFrame:
 #: CSV that keeps every value: null is empty, empty text is quoted, and blanks, quotes
 #: and line breaks inside values stay.
 _EXACT_CSV = {
-    "escape": '"', "multiLine": True, "mode": "PERMISSIVE", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+    "escape": '"', "multiLine": True, "lineSep": "\n", "mode": "PERMISSIVE",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
 }
+#: Stands for quoted empty text while reading, as Spark takes empty text for null; no character of any text.
+_EMPTY = "\uffff"
+
+
+def _read_exact(spark: SparkSession, path: str, schema: StructType | str, **how) -> DataFrame:
+    rows = spark.read.schema(schema).options(**_EXACT_CSV, emptyValue=_EMPTY).csv(path, **how)
+    return rows.select(*[F.when(F.col(c) == _EMPTY, "").otherwise(F.col(c)).alias(c) for c in rows.columns])
 
 
 def read_seed_csv(spark: SparkSession, path: str) -> DataFrame:
     """Seed dictionary CSV with a header; malformed fields become null."""
-    return spark.read.schema(SEED_SCHEMA).csv(path, header=True, **_EXACT_CSV)
+    return _read_exact(spark, path, SEED_SCHEMA, header=True)
 
 
 def write_seed_csv(seeds: DataFrame, path: str) -> None:
@@ -65,8 +74,10 @@ def read_edge_tsv(spark: SparkSession, path: str, quoted: bool = False, repartit
     own. ``quoted`` reads the lines of ``write_edge_tsv``. A gzip file is read by one
     task; ``repartition`` spreads the lines right after the scan.
     """
-    how = _EXACT_CSV if quoted else {"quote": "", "escape": "", "mode": "PERMISSIVE"}
-    df = spark.read.schema(EDGE_SCHEMA).csv(path, sep="\t", header=False, **how)
+    if quoted:
+        df = _read_exact(spark, path, EDGE_SCHEMA, sep="\t")
+    else:
+        df = spark.read.schema(EDGE_SCHEMA).csv(path, sep="\t", quote="", escape="", mode="PERMISSIVE")
     return df.repartition(repartition) if repartition else df
 
 
@@ -77,7 +88,7 @@ def write_edge_tsv(edges: DataFrame, path: str) -> None:
 
 def read_stopword_csv(spark: SparkSession, path: str, language: str) -> DataFrame:
     """One header-less one-column stopword list of a language."""
-    words = spark.read.schema("term string").csv(path, header=False, **_EXACT_CSV)
+    words = _read_exact(spark, path, "term string")
     return words.select(F.lit(language).alias("language"), "term")
 
 
