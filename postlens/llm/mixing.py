@@ -18,6 +18,7 @@ from ..session import bounded_broadcast, materialize, table_path
 
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
+#: Steps in which a source's documents are drawn, and into which the step at the bound is split again.
 DRAWS = 4096
 WORDS = r"[^\x20\x09-\x0D]+"
 
@@ -65,28 +66,51 @@ def source_targets(
 
 
 def draw(seed: int) -> F.Column:
-    """A whole number from 0 to DRAWS - 1, drawn by a seeded hash of the document."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(DRAWS))
+    """A whole number from 0 to DRAWS ** 2 - 1, drawn by a seeded hash of the document."""
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(DRAWS**2))
 
 
-def draws_below(drawn: DataFrame, targets: DataFrame) -> DataFrame:
+def rated(targets: DataFrame) -> DataFrame:
+    """source_targets' rows with ``copies`` of every document, and the words ``wanted`` of those taken once more."""
+    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
+    return targets.withColumn("copies", F.floor(rate)).withColumn("wanted", (rate - F.floor(rate)) * F.col("source_size"))
+
+
+def steps_below(drawn: DataFrame, wanted: DataFrame, nearest: bool) -> DataFrame:
+    """source, step and words: how many steps from the lowest on have the words that are ``wanted``.
+
+    ``drawn`` has the sizes by source and step, at most DRAWS rows a source. The steps
+    have no more words than wanted, or with ``nearest`` those that come nearest to it.
+    """
+    lower = Window.partitionBy("source").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
+    upto = drawn.select("source", (F.col("step") + 1).alias("step"), F.sum("size").over(lower).alias("words"))
+    none = wanted.select("source", F.lit(0).cast("long").alias("step"), F.lit(0).cast("long").alias("words"))
+    off = F.abs(F.col("words") - F.col("wanted")) if nearest else F.when(F.col("words") <= F.col("wanted"), -F.col("words"))
+    bounds = wanted.select(F.col("source").alias("_source"), "wanted").join(
+        upto.unionByName(none), F.col("_source").eqNullSafe(F.col("source"))
+    )
+    best = F.min(F.when(off.isNotNull(), F.struct(off.alias("off"), "step", "words")))
+    return bounds.groupBy("_source").agg(best.alias("best")).select(F.col("_source").alias("source"), "best.step", "best.words")
+
+
+def draws_below(sized: DataFrame, drawn: DataFrame, targets: DataFrame) -> DataFrame:
     """source_targets' rows with ``copies`` (of every document) and ``below``: who is taken once more.
 
-    A document is taken once more if its draw is below the fraction of the rate.
-    Long documents make the words so taken stray from that fraction, so the bound
-    is moved to where the words of all lower draws come nearest to it. ``drawn``
-    has the sizes by source and draw, at most DRAWS rows a source.
+    A document is taken once more if its draw is below the fraction of the rate. Long
+    documents make the words so taken stray from that fraction, so the bound is moved to
+    where the words of all lower draws come nearest to it: first to a whole step of
+    ``drawn``, then within the next one, so that sources of very small rates are met too.
     """
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(F.lit(0.0))
-    rated = targets.withColumn("copies", F.floor(rate)).withColumn("_wanted", (rate - F.floor(rate)) * F.col("source_size"))
-    lower = Window.partitionBy("source").orderBy("draw").rowsBetween(Window.unboundedPreceding, 0)
-    bounds = drawn.select("source", (F.col("draw") + 1).alias("below"), F.sum("size").over(lower).alias("words"))
-    none = targets.select("source", F.lit(0).cast("long").alias("below"), F.lit(0).cast("long").alias("words"))
+    wanted = materialize(rated(targets))
+    first = materialize(steps_below(drawn, wanted, nearest=False).select(F.col("source").alias("_source"), "step", "words"))
+    same = F.col("source").eqNullSafe(F.col("_source"))
+    at_bound = sized.join(bounded_broadcast(first), same & (F.floor(F.col("_draw") / DRAWS) == F.col("step")))
+    inside = at_bound.groupBy("source", (F.col("_draw") % DRAWS).alias("step")).agg(F.sum("size").alias("size"))
+    rest = wanted.join(first, same).select("source", (F.col("wanted") - F.col("words")).alias("wanted"))
+    second = steps_below(materialize(inside), materialize(rest), nearest=True).select(F.col("source").alias("_again"), F.col("step").alias("fine"))
     return (
-        rated.withColumnRenamed("source", "_source")
-        .join(bounds.unionByName(none), F.col("_source").eqNullSafe(F.col("source")))
-        .groupBy("_source", "source_size", "target", "copies")
-        .agg(F.min(F.struct(F.abs(F.col("words") - F.col("_wanted")), "below"))["below"].alias("below"))
+        wanted.join(first, same).join(second, F.col("source").eqNullSafe(F.col("_again")))
+        .select("_source", "source_size", "target", "copies", (F.col("step") * DRAWS + F.col("fine")).alias("below"))
     )
 
 
@@ -103,9 +127,9 @@ def mix_sources(
     """
     added = ("size", "source_size", "target", "copies")
     sized = docs.drop(*added).withColumn("size", n_words(F.col("text"))).withColumn("_draw", draw(seed))
-    drawn = materialize(sized.groupBy("source", F.col("_draw").alias("draw")).agg(F.sum("size").alias("size")))
+    drawn = materialize(sized.groupBy("source", F.floor(F.col("_draw") / DRAWS).alias("step")).agg(F.sum("size").alias("size")))
     targets = source_targets(drawn.groupBy("source").agg(F.sum("size").alias("size")), weights, max_repeats)
-    plan = bounded_broadcast(materialize(draws_below(drawn, materialize(targets))))
+    plan = bounded_broadcast(materialize(draws_below(sized, drawn, materialize(targets))))
     return (
         sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
         .withColumn("copies", F.col("copies") + (F.col("_draw") < F.col("below")).cast("long"))

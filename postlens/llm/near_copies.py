@@ -2,10 +2,14 @@
 
 A size-aware heavy-light join: small sets meet by the subsets they enumerate, large
 sets in inverted lists (``shingle_keys``), and the exact similarity decides. Work is
-done on distinct sets, so exact copies cost nothing, and a list of many sets is first
-compared with one of them: all that link with it form one group without being
-compared with each other. Only sets of one list that are still in different groups
-are then compared directly, so no link that would join two groups is missed.
+done on distinct sets, so exact copies cost nothing. A list's sets are compared with one
+of them, its centre: all that link with it form one group without being compared with
+each other. The next round takes another centre and only the sets that are in other
+groups than it. After a few rounds, sets of one list that are still in different groups
+are compared directly, so no link that would join two groups is missed.
+
+Sketches rule out most false candidates before whole sets are moved: a short one inside
+the joins, and for long texts one that grows with the set.
 """
 
 from __future__ import annotations
@@ -18,14 +22,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import bounded_broadcast, materialize, table_path
+from ..session import bounded_broadcast, table_path
 from . import shingle_keys
 from .components import components
 from .tables import stored
 
 _SLICES = 64
-#: Numbers whose xor with the set ids gives the orders.
-_ORDERS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
+#: A round's centre is a list's first set by the xor of its id with the round's number.
+_ROUNDS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F, 0x6666666666666666)
+#: Parts among which the rows of a large group are dealt when its result is joined back.
+_SALTS = 32
 
 
 def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -65,7 +71,7 @@ def keyed_sets(texts: DataFrame, words: int, similarity: int) -> DataFrame:
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()
         for batch in batches:
-            sizes, names, sketches, keys = [], [], [], []
+            sizes, names, sketches, fine, keys = [], [], [], [], []
             for text in batch.column(1).cast(pa.binary()).to_pylist():
                 s = shingle_keys.shingle_set(text, words)
                 name = shingle_keys.set_id(s)
@@ -73,15 +79,19 @@ def keyed_sets(texts: DataFrame, words: int, similarity: int) -> DataFrame:
                 seen.add(name)
                 sizes.append(len(s))
                 names.append(name)
-                sketches.append(shingle_keys.parities(s) if new else None)
+                sketches.append(shingle_keys.parities(s, shingle_keys.SKETCH_BITS) if new else None)
+                bits = shingle_keys.fine_bits(len(s))
+                fine.append(shingle_keys.parities(s, bits) if new and bits else None)
                 keys.append(shingle_keys.keys(s, similarity, common.value).view(np.int64) if new else None)
             columns = [
                 batch.column(0), pa.array(sizes, pa.int64()), pa.array(names, pa.int64()),
-                pa.array(sketches, pa.list_(pa.int64())), pa.array(keys, pa.list_(pa.int64())),
+                *(pa.array(x, pa.list_(pa.int64())) for x in (sketches, fine, keys)),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "sketch", "keys"])
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_shingles", "set_id", "sketch", "fine", "keys"])
 
-    return texts.mapInArrow(describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, keys array<long>")
+    return texts.mapInArrow(
+        describe, "doc_id long, n_shingles long, set_id long, sketch array<long>, fine array<long>, keys array<long>"
+    )
 
 
 def may_link(similarity: int) -> Column:
@@ -90,10 +100,34 @@ def may_link(similarity: int) -> Column:
         (F.bit_count(F.col("x.sketch")[k].bitwiseXOR(F.col("y.sketch")[k])) for k in range(shingle_keys.SKETCH_BITS // 64)),
         F.lit(0),
     )
-    # linked sets of a and b shingles differ in (a + b) * (100 - p) / (100 + p) at most
-    most = (F.col("x.n") + F.col("y.n")) * (100 - similarity)
     sizes = 100 * F.least("x.n", "y.n") >= similarity * F.greatest("x.n", "y.n")
-    return sizes & (differ * (100 + similarity) <= most)
+    return sizes & (differ * (100 + similarity) <= _most(similarity))
+
+
+def _most(similarity: int) -> Column:
+    """In how many shingles linked sets differ at most, times 100 + similarity."""
+    return (F.col("x.n") + F.col("y.n")) * (100 - similarity)
+
+
+def may_link_closely(similarity: int) -> Column:
+    """The same by the sketches that grow with the sets; true where a set has none."""
+
+    def halved(sketch: str, other: str) -> Column:
+        # A sketch twice as long as the other one folds to its length.
+        half = F.size(other)
+        folded = F.zip_with(F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda a, b: a.bitwiseXOR(b))
+        return F.when(F.size(sketch) == 2 * half, folded).otherwise(F.col(sketch))
+
+    bits = F.zip_with(halved("x.fine", "y.fine"), halved("y.fine", "x.fine"), lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    return F.coalesce(differ * (100 + similarity) <= _most(similarity), F.lit(True))
+
+
+def spread_join(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
+    """``rows`` left joined with ``unique``, one row per ``key``, though a key may hold most of ``rows``."""
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
+    copied = unique.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(_SALTS - 1).cast("long"))))
+    return dealt.join(copied, [key, "_salt"], "left").drop("_salt")
 
 
 def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, similarity: int) -> DataFrame:
@@ -109,8 +143,10 @@ def linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, simi
             yield pa.RecordBatch.from_arrays(columns, names=["set_id", "shingles"])
 
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    holders = materialize(sets.join(wanted, "set_id").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")))
-    own = texts.join(bounded_broadcast(holders.select("doc_id").distinct()), "doc_id", "left_semi")
+    # A row without a doc_id counts as one of the smallest number, so that its set is found too.
+    name = F.coalesce("doc_id", F.lit(-(1 << 63)))
+    holders = stored(sets.join(wanted, "set_id").groupBy("set_id").agg(F.max(name).alias("holder")), "near-copies")
+    own = texts.withColumn("holder", name).join(bounded_broadcast(holders.select("holder").distinct()), "holder", "left_semi")
     built = own.select("text").mapInArrow(build, "set_id long, shingles array<long>")
     # a doc_id may hold several texts, and a set then comes more than once
     built = built.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"])
@@ -137,56 +173,80 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     described = stored(keyed_sets(texts, words, similarity), "shingle-sets")
     sets = described.drop("keys")
-    rows = described.select(F.explode("keys").alias("key"), "set_id", "n_shingles")
-
-    known = sets.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch").dropDuplicates(["set_id"])
-
-    # A list's centre is its first set in one of a few orders, so large groups get as many centres.
-    order = F.element_at(F.array(*map(F.lit, _ORDERS)), (F.pmod("key", F.lit(len(_ORDERS))) + 1).cast("int"))
-    ordered = F.col("set_id").bitwiseXOR(order)
-    lists = rows.groupBy("key").agg(F.min(ordered).alias("a"), F.max(ordered).alias("b"), F.count("*").alias("n")).filter("a < b")
-    lists = materialize(lists.select("key", F.col("a").bitwiseXOR(order).alias("a"), F.col("b").bitwiseXOR(order).alias("b"), "n"))
-    longer = lists.filter("n > 2").select("key", F.col("a").alias("first"))
-    members = materialize(rows.join(bounded_broadcast(longer), "key").distinct())
-    stars = members.filter("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
-    pairs = lists.select("a", "b").unionAll(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    x, y = known.alias("x"), known.alias("y")
-    tried = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, (F.col("b") == F.col("y.set_id")) & may_link(similarity))
-    tried = materialize(tried.select("a", "b"))
-    links = materialize(linked(tried, sets, texts, words, similarity))
-    roots = components(links)
+    known = described.filter("sketch is not null").select("set_id", F.col("n_shingles").alias("n"), "sketch", "fine")
+    known = known.dropDuplicates(["set_id"])
+
+    def checked(pairs: DataFrame) -> DataFrame:
+        """The (a, b) pairs that link."""
+        x, y = known.filter("fine is not null").drop("sketch").alias("x"), known.filter("fine is not null").drop("sketch").alias("y")
+        both = pairs.join(x, F.col("a") == F.col("x.set_id"), "left").join(y, F.col("b") == F.col("y.set_id"), "left")
+        left = stored(both.filter(may_link_closely(similarity)).select("a", "b"), "near-copies")
+        return stored(linked(left, sets, texts, words, similarity), "near-copies")
+
+    rows = described.select(F.explode("keys").alias("key"), "set_id", F.col("n_shingles").alias("n"))
+    longer = rows.groupBy("key").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi").select("key")
+    placed = stored(rows.join(longer, "key").distinct().withColumn("root", F.col("set_id")), "shingle-lists")
+    tried = links = roots = None
+    for number in _ROUNDS:
+        order = F.col("set_id").bitwiseXOR(F.lit(number))
+        centres = placed.groupBy("key").agg(
+            F.min(F.struct(order, "set_id", "root")).alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi")
+        ).filter("lo < hi")
+        pairs = placed.join(centres, "key").filter(F.col("root") != F.col("c.root"))
+        pairs = pairs.select(F.least("set_id", "c.set_id").alias("a"), F.greatest("set_id", "c.set_id").alias("b")).distinct()
+        if tried is not None:
+            pairs = pairs.join(tried, ["a", "b"], "left_anti")
+        pairs = pairs.join(known.drop("fine").alias("x"), F.col("a") == F.col("x.set_id"))
+        pairs = pairs.join(known.drop("fine").alias("y"), (F.col("b") == F.col("y.set_id")) & may_link(similarity))
+        pairs = stored(pairs.select("a", "b"), "near-copies")
+        if pairs.isEmpty():
+            continue
+        found = checked(pairs)
+        tried = pairs if tried is None else stored(tried.unionAll(pairs), "near-copies")
+        if found.isEmpty():
+            continue
+        links = found if links is None else stored(links.unionAll(found), "near-copies")
+        roots = components(links)
+        placed = _regrouped(placed, roots)
 
     # Sets of one list that are still apart meet within bands of two neighbouring size classes, which hold all linked
     # pairs. Only bands with several groups get sketches, and these decide who is compared.
-    size_class = F.floor(F.log("n_shingles") / log(100 / similarity) + 1e-9)
-    placed = members.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "key", "set_id", F.coalesce("root", "set_id").alias("root"), F.explode(F.array(size_class - 1, size_class)).alias("band")
-    )
-    apart = placed.groupBy("key", "band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
-    left = materialize(placed.join(apart.select("key", "band"), ["key", "band"]).join(known, "set_id"))
+    size_class = F.floor(F.log("n") / log(100 / similarity) + 1e-9)
+    banded = placed.select("key", "set_id", "root", F.explode(F.array(size_class - 1, size_class)).alias("band"))
+    apart = banded.groupBy("key", "band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
+    left = stored(banded.join(apart.select("key", "band"), ["key", "band"]).join(known.drop("fine"), "set_id"), "near-copies")
     pairs = left.alias("x").join(
         left.alias("y"),
         (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
         & (F.col("x.root") < F.col("y.root")) & may_link(similarity),
-    ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b"))
-    pairs = materialize(pairs.distinct().join(tried, ["a", "b"], "left_anti"))
+    ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
+    pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-copies")
     if not pairs.isEmpty():
-        more = materialize(linked(pairs, sets, texts, words, similarity))
+        more = checked(pairs)
         if not more.isEmpty():
-            roots = components(links.unionAll(more))
+            roots = components(more if links is None else links.unionAll(more))
 
-    grouped = sets.join(roots, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root")
-    )
+    grouped = sets.select("doc_id", "n_shingles", "set_id")
+    if roots is None:
+        grouped = grouped.withColumn("root", F.col("set_id"))
+    else:
+        grouped = spread_join(grouped, roots.withColumnRenamed("node", "set_id"), "set_id").withColumn("root", F.coalesce("root", "set_id"))
     several = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component"), F.count("*").alias("n"))
-    several = several.filter("n > 1").drop("n")
-    return grouped.join(several, "root", "left").select(
+    return spread_join(grouped, several.filter("n > 1").drop("n"), "root").select(
         "doc_id",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.coalesce("component", "doc_id")).otherwise(F.col("doc_id")).alias("component_id"),
     )
 
 
+def _regrouped(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """``placed`` with the sets' new groups, without the lists that are all one group."""
+    new = placed.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    new = new.withColumn("root", F.coalesce("root", "set_id"))
+    apart = new.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("key")
+    return stored(new.join(apart, "key").select(placed.columns), "shingle-lists")
+
+
 def three_word_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of ``documents`` that share 90 percent of their three-word shingles."""
     return near_copies(spark.read.parquet(table_path(base, "documents")), words=3, similarity=90)

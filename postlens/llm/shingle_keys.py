@@ -79,15 +79,21 @@ def shingle_set(text: bytes | None, words: int) -> np.ndarray:
     return np.unique(out)
 
 
-def parities(s: np.ndarray) -> np.ndarray:
-    """For each of SKETCH_BITS places, whether an odd number of the set's shingles fall there, as 64-bit integers.
+def parities(s: np.ndarray, bits: int) -> np.ndarray:
+    """For each of so many places, whether an odd number of the set's shingles fall there, as 64-bit integers.
 
-    Two sets differ in at least as many shingles as these bits do.
+    Two sets differ in at least as many shingles as these bits do. ``bits`` is a power of
+    two; the xor of a sketch's halves is the sketch of half the length.
     """
-    odd = np.bincount((s & np.uint64(SKETCH_BITS - 1)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    odd = np.bincount((s & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def fine_bits(n: int) -> int:
+    """Length of the second sketch of a set of n shingles; 0 where the first one tells enough."""
+    return 0 if n <= 2 * SKETCH_BITS else 1 << (n.bit_length() - 1)
+
+
 def set_id(s: np.ndarray) -> int:
     """A signed 64-bit name for a set's content."""
     return int(np.uint64(xxh3_64_intdigest(s.tobytes())).astype(np.int64))

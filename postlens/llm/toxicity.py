@@ -134,9 +134,9 @@ class ToxicityModel(NamedTuple):
     share: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """``docs`` with ``score`` from 0 to 1; rows with a null text are scored as empty ones."""
+        """``docs`` without its text and with ``score`` from 0 to 1; rows with a null text are scored as empty ones."""
         if self.trees is None:
-            return docs.drop("score").withColumn("score", F.lit(self.share))
+            return docs.drop("score", "text").withColumn("score", F.lit(self.share))
         own = [c for c in docs.columns if c not in ("text", "score")]
         renamed = docs.select("text", *(F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(own)))
         scored = self.calibration.transform(_margins(self.trees, with_features(renamed, self.lexicon)))

@@ -18,8 +18,8 @@ from tokenizers import Tokenizer
 
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words kept per worker (about 200 bytes each); the cache starts anew beyond it.
-MAX_CACHED_WORDS = 1_000_000
+#: Words kept per worker (about 200 bytes each). Beyond it only the words of the texts at hand are kept.
+MAX_CACHED_WORDS = 250_000
 #: A word of its own that parts the words of one call; it has a single id.
 _MARK = b"\0"
 #: Special tokens start so, and only in lower case.
@@ -50,10 +50,11 @@ class WordTokenizer:
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [_uncased((t or "").encode()).split() for t in texts]
-        new = set(chain.from_iterable(split)).difference(self._words)
+        own = set(chain.from_iterable(split))
+        new = own.difference(self._words)
         if len(self._words) + len(new) > self._max_words:
-            self._words.clear()
-            new = set(chain.from_iterable(split))
+            # frequent words are among those at hand, so they stay
+            self._words = {w: self._words[w] for w in own.difference(new)}
         self._learn(list(new))
         ids_of = self._words.__getitem__
         return [b"".join(map(ids_of, words)) for words in split]

@@ -93,3 +93,13 @@ def test_mix_of_odd_rows(spark):
     assert mix_sources(docs).count() == 4
     assert repeated(mix_sources(docs)).filter(F.col("text").isNull()).count() == 0
     assert mix_sources(docs.limit(0)).count() == 0
+
+
+def test_mix_meets_targets_of_very_small_rates(spark):
+    """One hot source beside a thousand small ones of equal weight: each small one is repeated, the hot one thinned a lot."""
+    rows = [(i, "w " * 5, "hot") for i in range(30_000)] + [(30_000 + i, "w " * 5, f"s{i % 3}") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for weights in ((1e-4, 1.0), (1.0, 1e-3, 2e-4)):
+        mixed = mix_sources(docs, weights, max_repeats=100)
+        got = mixed.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
+        assert all(abs(r.taken - r.target) <= 5 for r in got), got

@@ -66,6 +66,29 @@ def test_equals_all_pairs(spark, words, similarity):
     assert got == brute_force(rows, words, similarity)
 
 
+def test_large_group_without_a_common_centre(spark):
+    """Sets along a chain of edits: most don't link with any one centre, and two long texts link only with each other."""
+    rng = random.Random(9)
+    base = [f"w{i}" for i in range(60)]
+    texts = []
+    for _ in range(70):
+        base = edited(rng, base, 1)
+        texts.append(" ".join(base))
+    long = [f"l{i}" for i in range(9000)]
+    texts += [" ".join(long), " ".join(edited(rng, long, 40)), " ".join(long[:8200]), " ".join(edited(rng, long, 900))]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_copies(docs, 3, 90).collect()}
+    assert got == brute_force(list(enumerate(texts)), 3, 90)
+
+
+def test_links_through_a_text_without_doc_id(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = [" ".join(words[i : i + 36]) for i in (0, 2, 4)]
+    rows = [(1, texts[0]), (None, texts[1]), (3, texts[2])]
+    out = near_copies(spark.createDataFrame(rows, "doc_id long, text string"), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in out} == {1: 1, None: 1, 3: 1}
+
+
 def test_sample_tables(spark, small):
     docs = spark.read.parquet(os.path.join(small, "documents.parquet")).select("doc_id", "text").collect()
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in three_word_groups(spark, small).collect()}
