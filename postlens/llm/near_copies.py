@@ -29,7 +29,7 @@ from .tables import stored
 
 _SLICES = 64
 #: A round's centre is a list's first set by the xor of its id with the round's number.
-_ROUNDS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F, 0x6666666666666666)
+_ROUNDS = (0, 0x5555555555555555)
 #: Parts among which the rows of a large group are dealt when its result is joined back.
 _SALTS = 32
 
