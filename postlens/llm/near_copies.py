@@ -2,11 +2,10 @@
 
 A size-aware heavy-light join: small sets meet by the subsets they enumerate, large
 sets in inverted lists (``shingle_keys``), and the exact similarity decides. Work is
-done on distinct sets, so exact copies cost nothing. A list's sets are compared with one
-of them, its centre: all that link with it form one group without being compared with
-each other. The next round takes another centre and only the sets that are in other
-groups than it. After a few rounds, sets of one list that are still in different groups
-are compared directly, so no link that would join two groups is missed.
+done on distinct sets, so exact copies cost nothing. A list of many sets is first
+compared with one of them, its centre: all that link with it form one group without
+being compared with each other. Only sets of one list that are still in different groups
+are then compared directly, so no link that would join two groups is missed.
 
 Sketches rule out most false candidates before whole sets are moved: a short one inside
 the joins, and for long texts one that grows with the set.
@@ -28,8 +27,8 @@ from .components import components
 from .tables import stored
 
 _SLICES = 64
-#: A round's centre is a list's first set by the xor of its id with the round's number.
-_ROUNDS = (0, 0x5555555555555555)
+#: Numbers whose xor with the set ids gives the orders.
+_ORDERS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
 #: Parts among which the rows of a large group are dealt when its result is joined back.
 _SALTS = 32
 
@@ -184,30 +183,23 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
         return stored(linked(left, sets, texts, words, similarity), "near-copies")
 
     rows = described.select(F.explode("keys").alias("key"), "set_id", F.col("n_shingles").alias("n"))
-    longer = rows.groupBy("key").agg(F.min("set_id").alias("lo"), F.max("set_id").alias("hi")).filter("lo < hi").select("key")
-    placed = stored(rows.join(longer, "key").distinct().withColumn("root", F.col("set_id")), "shingle-lists")
-    tried = links = roots = None
-    for number in _ROUNDS:
-        order = F.col("set_id").bitwiseXOR(F.lit(number))
-        centres = placed.groupBy("key").agg(
-            F.min(F.struct(order, "set_id", "root")).alias("c"), F.min("root").alias("lo"), F.max("root").alias("hi")
-        ).filter("lo < hi")
-        pairs = placed.join(centres, "key").filter(F.col("root") != F.col("c.root"))
-        pairs = pairs.select(F.least("set_id", "c.set_id").alias("a"), F.greatest("set_id", "c.set_id").alias("b")).distinct()
-        if tried is not None:
-            pairs = pairs.join(tried, ["a", "b"], "left_anti")
-        pairs = pairs.join(known.drop("fine").alias("x"), F.col("a") == F.col("x.set_id"))
-        pairs = pairs.join(known.drop("fine").alias("y"), (F.col("b") == F.col("y.set_id")) & may_link(similarity))
-        pairs = stored(pairs.select("a", "b"), "near-copies")
-        if pairs.isEmpty():
-            continue
-        found = checked(pairs)
-        tried = pairs if tried is None else stored(tried.unionAll(pairs), "near-copies")
-        if found.isEmpty():
-            continue
-        links = found if links is None else stored(links.unionAll(found), "near-copies")
-        roots = components(links)
-        placed = _regrouped(placed, roots)
+    # A list's centre is its first set in one of a few orders, so large groups get as many centres.
+    order = F.element_at(F.array(*map(F.lit, _ORDERS)), (F.pmod("key", F.lit(len(_ORDERS))) + 1).cast("int"))
+    ordered = F.col("set_id").bitwiseXOR(order)
+    lists = rows.groupBy("key").agg(F.min(ordered).alias("a"), F.max(ordered).alias("b"), F.count("*").alias("size")).filter("a < b")
+    lists = lists.select("key", F.col("a").bitwiseXOR(order).alias("a"), F.col("b").bitwiseXOR(order).alias("b"), "size")
+    lists = stored(lists, "shingle-lists")
+    longer = lists.filter("size > 2").select("key", F.col("a").alias("first"))
+    members = stored(rows.join(bounded_broadcast(longer), "key").distinct(), "shingle-lists")
+    stars = members.filter("set_id <> first").select(F.col("first").alias("a"), F.col("set_id").alias("b"))
+    pairs = lists.select("a", "b").unionAll(stars).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    x, y = known.drop("fine").alias("x"), known.drop("fine").alias("y")
+    tried = pairs.join(x, F.col("a") == F.col("x.set_id")).join(y, (F.col("b") == F.col("y.set_id")) & may_link(similarity))
+    tried = stored(tried.select("a", "b"), "near-copies")
+    links = checked(tried)
+    roots = components(links)
+    placed = members.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "set_id"))
 
     # Sets of one list that are still apart meet within bands of two neighbouring size classes, which hold all linked
     # pairs. Only bands with several groups get sketches, and these decide who is compared.
@@ -220,17 +212,14 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
         (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
         & (F.col("x.root") < F.col("y.root")) & may_link(similarity),
     ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
-    pairs = stored(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), "near-copies")
+    pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "near-copies")
     if not pairs.isEmpty():
         more = checked(pairs)
         if not more.isEmpty():
-            roots = components(more if links is None else links.unionAll(more))
+            roots = components(links.unionAll(more))
 
-    grouped = sets.select("doc_id", "n_shingles", "set_id")
-    if roots is None:
-        grouped = grouped.withColumn("root", F.col("set_id"))
-    else:
-        grouped = spread_join(grouped, roots.withColumnRenamed("node", "set_id"), "set_id").withColumn("root", F.coalesce("root", "set_id"))
+    grouped = spread_join(sets.select("doc_id", "n_shingles", "set_id"), roots.withColumnRenamed("node", "set_id"), "set_id")
+    grouped = grouped.withColumn("root", F.coalesce("root", "set_id"))
     several = grouped.filter("n_shingles > 0").groupBy("root").agg(F.min("doc_id").alias("component"), F.count("*").alias("n"))
     return spread_join(grouped, several.filter("n > 1").drop("n"), "root").select(
         "doc_id",
@@ -239,14 +228,6 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     )
 
 
-def _regrouped(placed: DataFrame, roots: DataFrame) -> DataFrame:
-    """``placed`` with the sets' new groups, without the lists that are all one group."""
-    new = placed.drop("root").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
-    new = new.withColumn("root", F.coalesce("root", "set_id"))
-    apart = new.groupBy("key").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi").select("key")
-    return stored(new.join(apart, "key").select(placed.columns), "shingle-lists")
-
-
 def three_word_groups(spark: SparkSession, base: str) -> DataFrame:
     """Groups of ``documents`` that share 90 percent of their three-word shingles."""
     return near_copies(spark.read.parquet(table_path(base, "documents")), words=3, similarity=90)
