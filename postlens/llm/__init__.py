@@ -11,5 +11,8 @@ Each module holds one operator and the job that applies it to a folder of tables
 * ``toxicity``     toxicity scores from boosted trees
 * ``packing``      documents packed into fixed-length training sequences
 * ``near_copies``  groups of documents with nearly the same n-grams
+* ``language``     languages of texts by error-correcting output codes
+* ``token_alignment``  tokens of two tokenizers that stand for the same bytes
+* ``periodic_runs``    stretches of words that repeat with a period
 * ``mixing``       repetition of documents to reach source weights
 """
