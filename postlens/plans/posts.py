@@ -27,7 +27,6 @@ from ..sources.tweets import (
     point_latitude,
     point_longitude,
     prefixed,
-    tweets_to_posts,
 )
 from . import common
 
