@@ -31,6 +31,8 @@ _SLICES = 64
 _ORDERS = (0, 0x5555555555555555, 0x3333333333333333, 0x0F0F0F0F0F0F0F0F)
 #: Parts among which the rows of a large group are dealt when its result is joined back.
 _SALTS = 32
+#: So many of its lists a set names to others, so that two sets meet in one of them only.
+_FIRST_LISTS = 12
 
 
 def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
@@ -122,6 +124,15 @@ def may_link_closely(similarity: int) -> Column:
     return F.coalesce(differ * (100 + similarity) <= _most(similarity), F.lit(True))
 
 
+def meets_first() -> Column:
+    """Whether ``list`` is the first that ``x`` and ``y`` share, as far as their first lists tell; else true.
+
+    Linked sets share most of their lists, and would be written out once for each.
+    """
+    first = F.array_min(F.array_intersect("x.firsts", "y.firsts"))
+    return F.coalesce(first == F.col("x.list"), F.lit(True))
+
+
 def spread_join(rows: DataFrame, unique: DataFrame, key: str) -> DataFrame:
     """``rows`` left joined with ``unique``, one row per ``key``, though a key may hold most of ``rows``."""
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("doc_id"), F.lit(_SALTS)))
@@ -205,12 +216,14 @@ def near_copies(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFr
     # pairs. Only bands with several groups get sketches, and these decide who is compared.
     size_class = F.floor(F.log("n") / log(100 / similarity) + 1e-9)
     banded = placed.select("key", "set_id", "root", F.explode(F.array(size_class - 1, size_class)).alias("band"))
-    apart = banded.groupBy("key", "band").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
-    left = stored(banded.join(apart.select("key", "band"), ["key", "band"]).join(known.drop("fine"), "set_id"), "near-copies")
+    banded = banded.select(F.xxhash64("key", "band").alias("list"), "set_id", "root")
+    apart = banded.groupBy("list").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).filter("lo < hi")
+    left = stored(banded.join(apart.select("list"), "list"), "near-copies")
+    firsts = left.groupBy("set_id").agg(F.slice(F.array_sort(F.collect_set("list")), 1, _FIRST_LISTS).alias("firsts"))
+    left = stored(left.join(firsts, "set_id").join(known.drop("fine"), "set_id"), "near-copies")
     pairs = left.alias("x").join(
         left.alias("y"),
-        (F.col("x.key") == F.col("y.key")) & (F.col("x.band") == F.col("y.band"))
-        & (F.col("x.root") < F.col("y.root")) & may_link(similarity),
+        (F.col("x.list") == F.col("y.list")) & (F.col("x.root") < F.col("y.root")) & may_link(similarity) & meets_first(),
     ).select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
     pairs = stored(pairs.join(tried, ["a", "b"], "left_anti"), "near-copies")
     if not pairs.isEmpty():
