@@ -3,7 +3,8 @@
 A table of blocks holds the ids. A block has whole documents in ascending doc_id
 order, their ids coded as Simple-8b words (``simple8b``), the escapes beside
 them, and each document's length. ``part`` and ``block`` give the order of all
-blocks. Blocks decode independently and as whole arrays.
+blocks, and ``offset`` the number of ids before a block in its part. Blocks
+decode independently and as whole arrays.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..session import fresh_path, table_path
+from ..session import bounded_broadcast, fresh_path, table_path
 from . import simple8b
 from .word_tokens import END_OF_DOCUMENT, default_tokenizer_file, ship_tokenizer, worker_tokenizer
 
@@ -24,7 +25,7 @@ from .word_tokens import END_OF_DOCUMENT, default_tokenizer_file, ship_tokenizer
 BLOCK_IDS = 1 << 18
 _TEXTS = 256
 
-BLOCKS = "part int, block int, n_ids long, doc_ids array<long>, lengths array<long>, words binary, escapes binary"
+BLOCKS = "part int, block int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, words binary, escapes binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
@@ -43,18 +44,18 @@ def write_id_files(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, part = worker_tokenizer(shipped), TaskContext.get().partitionId()
-        names, ids, held, block = [], [], 0, 0
+        names, ids, held, block, offset = [], [], 0, 0, 0
 
         def closed() -> pa.RecordBatch:
             words, escapes = simple8b.encode(np.frombuffer(b"".join(ids), dtype="<u4"))
             columns = [
-                ([part], pa.int32()), ([block], pa.int32()), ([held], pa.int64()),
+                ([part], pa.int32()), ([block], pa.int32()), ([offset], pa.int64()), ([held], pa.int64()),
                 ([names], pa.list_(pa.int64())), ([[len(x) // 4 for x in ids]], pa.list_(pa.int64())),
                 ([words.astype("<u8").tobytes()], pa.binary()), ([escapes.astype("<u8").tobytes()], pa.binary()),
             ]
             return pa.RecordBatch.from_arrays(
                 [pa.array(*c) for c in columns],
-                names=["part", "block", "n_ids", "doc_ids", "lengths", "words", "escapes"],
+                names=["part", "block", "offset", "n_ids", "doc_ids", "lengths", "words", "escapes"],
             )
 
         for batch in batches:
@@ -66,7 +67,7 @@ def write_id_files(
                     held += len(own) // 4 + 1
                     if held >= block_ids:
                         yield closed()
-                        names, ids, held, block = [], [], 0, block + 1
+                        names, ids, held, block, offset = [], [], 0, block + 1, offset + held
         if ids:
             yield closed()
 
@@ -89,12 +90,6 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
     parts = blocks.groupBy("part").agg(F.sum("n_ids").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
     parts = parts.select("part", F.coalesce(before, F.lit(0)).alias("_before"))
-    in_part = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    places = (
-        blocks.select("part", "block", F.coalesce(F.sum("n_ids").over(in_part), F.lit(0)).alias("_inside"))
-        .join(parts, "part")
-        .select("part", "block", (F.col("_before") + F.col("_inside")).alias("first"))
-    )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -114,8 +109,8 @@ def read_id_files(spark: SparkSession, path: str) -> DataFrame:
                 )
 
     return (
-        blocks.join(F.broadcast(places), ["part", "block"])
-        .select("first", "n_ids", "doc_ids", "lengths", "words", "escapes")
+        blocks.join(bounded_broadcast(parts), "part")
+        .select((F.col("_before") + F.col("offset")).alias("first"), "n_ids", "doc_ids", "lengths", "words", "escapes")
         .mapInArrow(decode, DOCUMENTS)
     )
 
