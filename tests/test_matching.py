@@ -48,6 +48,25 @@ def test_similar_pairs_shuffle_join_path(spark):
     assert got == _brute_pairs(tokens, terms, M.DEFAULT_THRESHOLD, M.DEFAULT_MIN_TOKEN_LENGTH)
 
 
+def test_edit_distance_rules_candidates_out_before_positions_are_compared(spark):
+    tokens = spark.createDataFrame([("kitchem",), ("kitchen",), ("itchenk",)], "token string")
+    terms = spark.createDataFrame([("a", "kitchen"), ("b", "kitchen"), (None, "kitchen")], "class string, term string")
+    pairs = M.similar_pairs(tokens, terms)
+    assert "levenshtein" in pairs._jdf.queryExecution().optimizedPlan().toString()
+    got = sorted((r.token, r["class"] or "", round(r.similarity, 3)) for r in pairs.collect())
+    assert got == [(t, c, s) for t, s in (("kitchem", 0.857), ("kitchen", 1.0)) for c in ("", "a", "b")]
+
+
+def test_similar_pairs_of_long_and_other_texts(spark):
+    rng = random.Random(3)
+    base = ["a" * 5 + "b" * 30, "\u00e9t\u00e9s bleus", "zero\0null\0", "x" * 21, "y" * 22, "abcdefg hijklmn opqrstu"]
+    tokens = sorted({w[:i] + rng.choice("abz\u00e9\0") + w[i + j :] for w in base for i in range(len(w)) for j in (0, 1)})
+    terms = [("k", w) for w in base]
+    tok_df = spark.createDataFrame([(w,) for w in tokens], "token string")
+    got = {(r.token, r["class"], r.term) for r in M.similar_pairs(tok_df, spark.createDataFrame(terms, "class string, term string")).collect()}
+    assert got == _brute_pairs(tokens, terms, M.DEFAULT_THRESHOLD, M.DEFAULT_MIN_TOKEN_LENGTH)
+
+
 def test_post_classes_and_details(spark):
     posts = spark.createDataFrame(
         [

@@ -59,6 +59,17 @@ def test_noise_filtered_tokens_equals_filter_over_split(spark):
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 
+def test_noise_filtered_tokens_takes_every_character_and_each_step_once(spark):
+    # Made-up texts: every ASCII character, and some others, between letters and at word starts.
+    texts = [f"abc{chr(i)}def {chr(i)}ghij" for i in [*range(128), 0xE9, 0x2003, 0x1F600]] + ["", " ", "a bc def", None]
+    df = spark.createDataFrame([(t,) for t in texts], "f string")
+    fast = T.noise_filtered_tokens(F.col("f")).alias("t")
+    rows = df.select("f", fast.alias("a"), T.noise_filter(T.split_tokens(F.col("f"))).alias("b")).collect()
+    assert [r.f for r in rows if r.a != r.b] == []
+    plan = df.select(fast)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("@|http") == 1
+
+
 def test_noise_filter_drops_mentions_links_and_short_tokens(spark):
     df = spark.createDataFrame([(["@bob", "http://x.y", "ok", "fiets!", "a_b1", "go"],)], "t array<string>")
     assert df.select(T.noise_filter(F.col("t"))).first()[0] == ["fiets", "a_b1"]
