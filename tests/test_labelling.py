@@ -13,6 +13,8 @@ import pytest
 
 from postlens.operators.dictionary import dictionary_terms
 from postlens.operators.matching import DEFAULT_MIN_TOKEN_LENGTH, DEFAULT_THRESHOLD, match_details, post_classes
+from postlens.operators import tokens
+from postlens.operators.tokens import clean_post_tokens
 from postlens.plans import common
 
 from .test_text import _py_similarity
@@ -84,3 +86,17 @@ def test_actor_class_profile_shares(spark, small):
     assert {k: p for k, (p, _) in got.items()} == dict(want)
     for (actor, _), (p, share) in got.items():
         assert abs(share - p / per_actor[actor]) < 1e-12
+
+
+def test_stopwords_of_posts_are_dropped_within_the_row(spark, monkeypatch):
+    posts = spark.createDataFrame(
+        [("a", "The café is THE best, the end"), ("b", "the The"), ("c", None), ("d", "Straße naïve words")], "id string, text string"
+    )
+    words = spark.createDataFrame([("the",), ("end",), (None,)], "word string")
+    want = {"a": ["cafe", "best"], "b": [], "c": [], "d": ["strasse", "naive", "words"]}
+    listed = clean_post_tokens(posts, words)
+    assert {r.id: r.tokens for r in listed.collect()} == want
+    plan = listed._jdf.queryExecution().optimizedPlan().toString()
+    assert "Generate" not in plan and "Join" not in plan
+    monkeypatch.setattr(tokens, "MAX_LISTED_STOPWORDS", 1)
+    assert {r.id: r.tokens for r in clean_post_tokens(posts, words).collect()} == want
