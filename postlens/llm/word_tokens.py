@@ -1,29 +1,33 @@
 """Token ids of whole texts, encoding each distinct word once per Python worker.
 
 The tokenizer splits at white space and never joins what white space separates,
-so a text's ids are its words' ids in order. Corpora repeat their words, so a
-worker keeps the ids of the words it has met in a bounded cache.
+so a text's ids are its words' ids in order. It also parts a word from the
+punctuation that closes it, so "word," needs no encoding where "word" is known.
+Corpora repeat their words, so a worker keeps the ids of the words it has met in
+a bounded cache.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
-from itertools import chain
+import string
+from collections.abc import Iterator, Sequence
+from itertools import chain, islice
 
 import numpy as np
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
 
 END_OF_DOCUMENT = 2
 TOKENIZER_FILE = "word_bpe_49k.json"
-#: Words kept per worker (about 200 bytes each). Beyond it only the words of the texts at hand are kept.
-MAX_CACHED_WORDS = 250_000
+#: Words kept per worker (about 200 bytes each).
+MAX_CACHED_WORDS = 600_000
 #: A word of its own that parts the words of one call; it has a single id.
 _MARK = b"\0"
 #: Special tokens start so, and only in lower case.
 _SPECIAL = b"<|"
+_PUNCTUATION = string.punctuation.encode()
 _CHUNK = 100
 
 
@@ -38,6 +42,28 @@ def ship_tokenizer(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(f.read())
 
 
+def _parts(word: bytes) -> tuple[bytes, ...]:
+    """``word`` and the punctuation at its end, which the tokenizer always parts from a letter or digit."""
+    stem = word.rstrip(_PUNCTUATION)
+    if len(stem) == len(word) or not stem[-1:].isalnum() or _SPECIAL in word:
+        return (word,)
+    return stem, word[len(stem) :]
+
+
+class _Words(dict):
+    """Ids by word. A word it lacks gets an empty place in ``gaps``, to be filled once its ids are known."""
+
+    def __init__(self, known: dict[bytes, bytes] | None = None):
+        super().__init__(known or {})
+        self.gaps: dict[bytes, bytearray] = {}
+
+    def __missing__(self, word: bytes) -> bytearray:
+        gap = self.gaps.get(word)
+        if gap is None:
+            gap = self.gaps[word] = bytearray()
+        return gap
+
+
 class WordTokenizer:
     """Encodes texts word by word with a cache; equal to encoding them whole."""
 
@@ -45,32 +71,55 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         (self._mark,) = self._tokenizer.encode(_MARK.decode(), add_special_tokens=False).ids
         self._max_words = max_words
-        self._words: dict[bytes, bytes] = {}
+        self._words = _Words()
 
     def encode(self, texts: Sequence[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null counts as empty."""
         split = [_uncased((t or "").encode()).split() for t in texts]
-        own = set(chain.from_iterable(split))
-        new = own.difference(self._words)
-        if len(self._words) + len(new) > self._max_words:
-            # frequent words are among those at hand, so they stay
-            self._words = {w: self._words[w] for w in own.difference(new)}
-        self._learn(list(new))
-        ids_of = self._words.__getitem__
-        return [b"".join(map(ids_of, words)) for words in split]
-
-    def _learn(self, new: list[bytes]) -> None:
-        for i in range(0, len(new), _CHUNK):
-            chunk = new[i : i + _CHUNK]
-            text = (b" " + _MARK + b" ").join(chunk).decode()
-            ids = np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        found = [list(map(self._words.__getitem__, words)) for words in split]
+        gaps = self._words.gaps
+        if gaps:
+            parts = dict(zip(gaps, map(_parts, gaps)))
+            learned = self._learn([w for w in set(chain.from_iterable(parts.values())) if w not in self._words])
+            for word, own in parts.items():
+                if len(own) > 1:
+                    learned[word] = b"".join([learned[w] if w in learned else self._words[w] for w in own])
+                gaps[word][:] = learned[word]
+            self._keep(learned, split)
+        return list(map(b"".join, found))
+
+    def _keep(self, learned: dict[bytes, bytes], split: list[list[bytes]]) -> None:
+        """Add ``learned``; a full cache first drops its older half, except the words of the texts at hand."""
+        words = self._words
+        if len(words) + len(learned) > self._max_words:
+            at_hand = {w: words[w] for w in words.keys() & set(chain.from_iterable(split))}
+            room = max(0, self._max_words // 2 - len(learned))
+            newer = dict(islice(words.items(), max(0, len(words) - room), None))
+            words = at_hand if len(at_hand) + len(newer) + len(learned) > self._max_words else at_hand | newer
+            self._words = _Words(words)
+        self._words.gaps = {}
+        self._words.update(learned)
+
+    def _learn(self, new: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of words that the cache lacks."""
+        learned: dict[bytes, bytes] = {}
+        chunks = [new[i : i + _CHUNK] for i in range(0, len(new), _CHUNK)]
+        joined = [(b" " + _MARK + b" ").join(chunk).decode() for chunk in chunks]
+        for chunk, encoding in zip(chunks, self._encodings(joined)):
+            ids = np.array(encoding.ids, dtype="<u4")
             marks = (4 * np.flatnonzero(ids == self._mark)).tolist()
             if len(marks) == len(chunk) - 1:
                 data = ids.tobytes()
-                self._words.update(zip(chunk, map(data.__getitem__, map(slice, [0, *(m + 4 for m in marks)], [*marks, len(data)]))))
+                learned.update(zip(chunk, map(data.__getitem__, map(slice, [0, *(m + 4 for m in marks)], [*marks, len(data)]))))
             else:  # a word holds the mark itself
-                own = self._tokenizer.encode_batch([w.decode() for w in chunk], add_special_tokens=False)
-                self._words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(chunk, own))
+                own = self._encodings([w.decode() for w in chunk])
+                learned.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(chunk, own))
+        return learned
+
+    def _encodings(self, texts: list[str]) -> Iterator[Encoding]:
+        """Encodings without character offsets, which take as long as the ids; few at a time."""
+        for i in range(0, len(texts), _CHUNK):
+            yield from self._tokenizer.encode_batch_fast(texts[i : i + _CHUNK], add_special_tokens=False)
 
 
 def _uncased(text: bytes) -> bytes:

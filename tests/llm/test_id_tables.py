@@ -13,7 +13,7 @@ from postlens.llm import simple8b
 from postlens.llm.id_files import read_id_files, write_id_files
 from postlens.llm.mixing import mix_sources, repeated, source_mix
 from postlens.llm.packing import pack_documents
-from postlens.llm.word_tokens import default_tokenizer_file
+from postlens.llm.word_tokens import WordTokenizer, default_tokenizer_file
 
 KIND = "doc_id long, text string, lang string, copies string"
 
@@ -103,3 +103,19 @@ def test_mix_meets_targets_of_very_small_rates(spark):
         mixed = mix_sources(docs, weights, max_repeats=100)
         got = mixed.groupBy("source", "target").agg(F.sum(F.col("copies") * F.col("size")).alias("taken")).collect()
         assert all(abs(r.taken - r.target) <= 5 for r in got), got
+
+
+def test_known_words_are_not_encoded_again(monkeypatch):
+    with open(default_tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    plain = Tokenizer.from_str(definition)
+    encoded = []
+    learn = WordTokenizer._learn
+    monkeypatch.setattr(WordTokenizer, "_learn", lambda self, new: encoded.extend(new) or learn(self, new))
+    words = WordTokenizer(definition, max_words=8)
+    for text in ["one two", "three four", "five , .", "six seven", "seven, five.", "it's, <|endoftext|>, é́, 'll."]:
+        ids = np.array(plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert words.encode([text]) == [ids]
+    # closing punctuation makes no new word, and a full cache keeps its newer words
+    assert not {b"seven,", b"five."} & set(encoded)
+    assert encoded.count(b"five") == encoded.count(b"seven") == 1
