@@ -41,6 +41,8 @@ LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 _WORD = re.compile(r"[^\W\d_]+")
 _DISGUISED = re.compile(r"[^\W\d_]+(?:[0-9@$!*._-]+[^\W\d_]+)+")
 _NEAR = 5
+#: Texts taken apart at once by a task.
+_TEXTS = 256
 FEATURES = (
     "log_words", "lexicon_density", "strong_density", "heaviest", "distinct_hits", "near_second_person",
     "capitals", "punctuation", "exclamations", "digits", "disguised", "disguised_hits",
@@ -82,13 +84,20 @@ def features(text: str, lexicon: dict[str, float]) -> list[float]:
     ]
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows in small batches, so that a task holds the words of few texts at once."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, _TEXTS):
+            yield batch.slice(i, _TEXTS)
+
+
 def with_features(docs: DataFrame, lexicon: dict[str, float]) -> DataFrame:
     """``docs`` with its text replaced by the columns FEATURES."""
     shipped = docs.sparkSession.sparkContext.broadcast(lexicon)
     others = docs.drop("text").schema
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             texts = batch.column(batch.schema.get_field_index("text")).to_pylist()
             values = np.array([features(t or "", shipped.value) for t in texts], dtype=float).reshape(-1, len(FEATURES))
             own = [batch.column(batch.schema.get_field_index(c)) for c in others.names]
@@ -102,7 +111,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
     """Weights of the words that mark toxic texts in ``labelled`` (text, toxic)."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             words = [sorted(set(words_of(t or ""))) for t in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([pa.array(words, pa.list_(pa.string())), batch.column(1)], names=["words", "toxic"])
 

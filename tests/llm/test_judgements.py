@@ -6,6 +6,9 @@ import os
 import re
 from collections import Counter
 
+import pyarrow as pa
+
+from postlens.llm import toxicity
 from postlens.llm.licenses import TEMPLATES, find_licenses
 from postlens.llm.quality import document_quality, quality_verdicts
 from postlens.llm.toxicity import toxicity_scores, train
@@ -136,3 +139,10 @@ def test_license_wordings(spark):
 def test_license_place(spark):
     docs = spark.createDataFrame([(1, "one v1.2 three. Licensed under the MIT License")], "doc_id long, text string")
     assert [(r.license, r.word, r.containment) for r in find_licenses(docs).collect()] == [("MIT", 7, 1.0)]
+
+
+def test_texts_are_taken_apart_few_at_a_time():
+    batch = pa.RecordBatch.from_pydict({"text": [str(i) for i in range(1000)]})
+    parts = list(toxicity._few_rows([batch]))
+    assert pa.Table.from_batches(parts).column(0).to_pylist() == batch.column(0).to_pylist()
+    assert max(p.num_rows for p in parts) <= toxicity._TEXTS
