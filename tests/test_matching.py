@@ -94,3 +94,10 @@ def test_post_classes_and_details(spark):
     assert det[("p4", "appliances")].partial_terms == ["kitchen", "kitchen"]
     assert det[("p4", "appliances")].exact_terms == ["oven"]
     assert det[("p4", "appliances")].matches == ["kitchen", "oven"]
+
+
+def test_a_token_is_looked_up_once_for_each_of_its_parts(spark):
+    words = spark.createDataFrame([("kitchen",), ("dishwashers",), ("refrigerator door",)], "token string")
+    keys = {r.token: r["count"] for r in M.blocking_keys(words, "token").groupBy("token").count().collect()}
+    # A quarter of the letters may differ; one part more than that must hold an equal one.
+    assert keys == {"kitchen": 2, "dishwashers": 3, "refrigerator door": 5}
