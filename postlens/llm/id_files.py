@@ -23,7 +23,7 @@ from .word_tokens import END_OF_DOCUMENT, default_tokenizer_file, ship_tokenizer
 
 #: A block closes at so many ids, after the document that reaches them.
 BLOCK_IDS = 1 << 18
-_TEXTS = 256
+_TEXTS = 1024
 
 BLOCKS = "part int, block int, offset long, n_ids long, doc_ids array<long>, lengths array<long>, words binary, escapes binary"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"

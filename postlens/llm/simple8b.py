@@ -27,8 +27,11 @@ def encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return np.empty(0, np.uint64), np.empty(0, np.uint64)
     # the narrowest layout for each integer; zeros fill the last word
     widest = np.zeros(n + LAYOUTS[0][0], dtype=np.uint8)
+    top = int(v.max())
+    narrow = v.astype(np.min_scalar_type(top))  # compared several times faster
     for _, bits in LAYOUTS:
-        widest[:n] += v >> np.uint64(bits) != 0
+        if top >> bits:
+            widest[:n] += narrow >= narrow.dtype.type(1 << bits)
     selector = np.full(n, ESCAPE, dtype=np.uint8)
     reach = 1  # widest[i] covers so many integers from i on
     for s in range(len(LAYOUTS) - 1, -1, -1):

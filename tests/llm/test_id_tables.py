@@ -119,3 +119,14 @@ def test_known_words_are_not_encoded_again(monkeypatch):
     # closing punctuation makes no new word, and a full cache keeps its newer words
     assert not {b"seven,", b"five."} & set(encoded)
     assert encoded.count(b"five") == encoded.count(b"seven") == 1
+
+
+def test_words_with_closing_punctuation_take_no_place_of_their_own():
+    with open(default_tokenizer_file(), encoding="utf-8") as f:
+        definition = f.read()
+    plain, words = Tokenizer.from_str(definition), WordTokenizer(definition)
+    texts = ["One, two. one!", "two?! ONE\x0btwo,\tone", "it's, <|endoftext|>, don't. 3.5, é, \x00. İ."]
+    expected = [np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert words.encode([None, *texts, " "]) == [b"", *expected, b""]
+    assert words.encode(texts[:2]) == expected[:2] and words.encode([]) == []
+    assert not {b"one,", b"two.", b"one!", b"two?!", b"two,"} & set(words._words)
