@@ -101,3 +101,21 @@ def test_a_token_is_looked_up_once_for_each_of_its_parts(spark):
     keys = {r.token: r["count"] for r in M.blocking_keys(words, "token").groupBy("token").count().collect()}
     # A quarter of the letters may differ; one part more than that must hold an equal one.
     assert keys == {"kitchen": 2, "dishwashers": 3, "refrigerator door": 5}
+
+
+def test_details_join_one_row_for_a_token_and_class(spark, monkeypatch):
+    """Many similar terms make longer lists, not more rows."""
+    posts = spark.createDataFrame([(1, ["planter", "planter"])], "id long, tokens array<string>")
+    similar = [("plantes", False, True), ("planter", True, True), ("plantel", False, True)]
+    hits = spark.createDataFrame(
+        [("planter", c, *s) for c in ("food", None) for s in similar],
+        "token string, class string, term string, exact boolean, partial boolean",
+    )
+    joined, join = [], M._hit_rows
+    monkeypatch.setattr(M, "_hit_rows", lambda *a: joined.append(join(*a)) or joined[-1])
+    got = M.match_details(posts, hits).collect()
+    assert {r["class"] for r in got} == {"food", None} and len(got) == 2
+    for r in got:
+        assert r.exact_terms == ["planter"]
+        assert r.partial_terms == ["plantel"] * 2 + ["planter"] * 2 + ["plantes"] * 2
+    assert joined[0].count() == 4
